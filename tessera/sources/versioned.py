@@ -78,3 +78,19 @@ def read_versions(spark, path: str) -> DataFrame:
     """All versions written by :func:`append_version`, without the partition columns."""
     df = spark.read.parquet(path)
     return df.drop("month", "version_ms")
+
+
+def read_version(spark, path: str, version_ms: int, like: DataFrame) -> DataFrame:
+    """The rows of one version (partition-pruned), with the columns of ``like``.
+
+    The schema is given explicitly so an empty version (no data files) reads as
+    an empty table rather than failing schema inference.
+    """
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType(
+        list(like.schema.fields)
+        + [StructField("month", StringType()), StructField("version_ms", LongType())]
+    )
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return df.filter(F.col("version_ms") == F.lit(version_ms)).select(*like.columns)
