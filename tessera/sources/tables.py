@@ -49,3 +49,16 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded event log ``customer_events`` with a ``ts`` timestamp column."""
     df = read_table(spark, data_dir, "customer_events")
     return df.withColumn("ts", F.timestamp_millis("timestamp"))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The parquet table ``name`` of ``data_dir`` as a file stream, in file order.
+
+    The folder is the stream source and a glob filter selects the table's
+    files, so files added later under the same name are picked up as new input.
+    """
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(data_dir.rstrip("/"))
