@@ -215,3 +215,61 @@ def unnecessary_discounts(decisions: DataFrame, features: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("discount_decisions"),
         F.count_if(F.coalesce(F.col("high_value"), F.lit(False))).alias("unnecessary_discounts"),
     )
+
+
+def default_policy() -> Column:
+    """Policy label of a decision: ``campaign`` when made for a campaign, else ``baseline``."""
+    return F.when(F.col("campaign_id").isNotNull(), F.lit("campaign")).otherwise(F.lit("baseline"))
+
+
+def compare_policies(
+    decisions: DataFrame,
+    rewards: DataFrame,
+    events: DataFrame,
+    as_of,
+    policy: Column | None = None,
+    baseline: str = "baseline",
+    discount_cost: float = 1.0,
+) -> DataFrame:
+    """Per policy, over observed outcomes: conversions, revenue, discount cost and lift.
+
+    Each distinct decision is labelled by ``policy`` (default: campaign vs
+    baseline).  A conversion is a logged reward of 1.0; revenue is the purchase
+    amount in the decision's 72-hour window; every discount send costs
+    ``discount_cost``.  Lifts compare conversion rate and revenue per decision
+    with the ``baseline`` policy, with the baseline floored at 0.01.
+    """
+    from tessera.operators.rewards import window_revenue
+
+    labelled = decisions.dropDuplicates(["decision_id"]).withColumn("policy", policy if policy is not None else default_policy())
+    revenue = window_revenue(labelled, events, as_of)
+    per_decision = labelled.join(latest_rewards(rewards), "decision_id", "left").join(revenue, "decision_id", "left")
+    stats = per_decision.groupBy("policy").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count_if(F.col("reward") == 1.0).alias("conversions"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.count_if(F.col("arm_chosen").isin(*DISCOUNT_ARMS)).alias("discount_sends"),
+    )
+    stats = stats.select(
+        "*",
+        (F.col("conversions") / F.greatest(F.lit(1), F.col("decisions"))).alias("conversion_rate"),
+        (F.col("revenue") / F.greatest(F.lit(1), F.col("decisions"))).alias("revenue_per_decision"),
+        (F.col("discount_sends") * F.lit(discount_cost)).alias("discount_cost"),
+    ).withColumn("net_revenue", F.col("revenue") - F.col("discount_cost"))
+    base = stats.filter(F.col("policy") == baseline).select(
+        F.col("conversion_rate").alias("base_rate"), F.col("revenue_per_decision").alias("base_rpd")
+    )
+    # ``base`` holds at most one row (policy labels are group keys).
+    return stats.join(F.broadcast(base), how="left").select(
+        "policy",
+        "decisions",
+        "conversions",
+        "conversion_rate",
+        "revenue",
+        "revenue_per_decision",
+        "discount_sends",
+        "discount_cost",
+        "net_revenue",
+        ((F.col("conversion_rate") - F.col("base_rate")) / F.greatest(F.lit(0.01), F.col("base_rate"))).alias("conversion_lift"),
+        ((F.col("revenue_per_decision") - F.col("base_rpd")) / F.greatest(F.lit(0.01), F.col("base_rpd"))).alias("revenue_lift"),
+    )

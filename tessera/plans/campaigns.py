@@ -73,6 +73,15 @@ def campaign_outcomes(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
     return campaigns.campaign_outcomes(_actions(spark, data_dir, as_of), read_table(spark, data_dir, "reward_log"))
 
 
+def compare_policies(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+    """Campaign decisions against non-campaign decisions: conversions, revenue, discount cost, lift."""
+    from tessera.sources.tables import events
+
+    return campaigns.compare_policies(
+        read_table(spark, data_dir, "decision_log"), read_table(spark, data_dir, "reward_log"), events(spark, data_dir), as_of
+    )
+
+
 def unnecessary_discounts(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Discount decisions per account and those sent to high-value profiles."""
     return campaigns.unnecessary_discounts(read_table(spark, data_dir, "decision_log"), _features(spark, data_dir, as_of))
