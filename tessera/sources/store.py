@@ -38,3 +38,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf).exists(hpath)
+
+
+def read_if_any(spark: SparkSession, path: str):
+    """The parquet table at ``path``, or None when it does not exist or holds no files yet."""
+    from pyspark.errors import AnalysisException
+
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
