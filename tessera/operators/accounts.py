@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import to_epoch_ms, ts_lit
 from tessera.functions.constants import ACCOUNT_METRICS, DAY_MS, HOUR_MS
-from tessera.operators.counters import AMOUNT_TYPE
+from tessera.operators.counters import amount_units, from_units
 from tessera.operators.validation import counted_events
 
 
@@ -44,10 +44,7 @@ def account_totals(events: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("events_per_hour"),
         F.count_if(F.col("event_type") == "email_opened").alias("sends_today"),
         F.count_distinct("customer_id").alias("active_customers_7d"),
-        F.coalesce(
-            F.sum(F.when(is_purchase, F.col("properties.amount").cast(AMOUNT_TYPE))),
-            F.lit(0).cast(AMOUNT_TYPE),
-        ).alias("revenue_7d"),
+        from_units(F.coalesce(F.sum(F.when(is_purchase, amount_units(F.col("properties.amount")))), F.lit(0))).alias("revenue_7d"),
     )
     return _unpivot(agg, to_epoch_ms(as_of))
 
@@ -70,9 +67,8 @@ def account_period_metrics(events: DataFrame, as_of) -> DataFrame:
         F.count_if(last_hour).alias("events_per_hour"),
         F.count_if(today & (F.col("event_type") == "email_opened")).alias("sends_today"),
         F.count_distinct(F.when(last_week, F.col("customer_id"))).alias("active_customers_7d"),
-        F.coalesce(
-            F.sum(F.when(last_week & is_purchase, F.col("properties.amount").cast(AMOUNT_TYPE))),
-            F.lit(0).cast(AMOUNT_TYPE),
+        from_units(
+            F.coalesce(F.sum(F.when(last_week & is_purchase, amount_units(F.col("properties.amount")))), F.lit(0))
         ).alias("revenue_7d"),
     )
     return _unpivot(agg, as_of_ms)

@@ -22,9 +22,31 @@ from tessera.functions.columns import blank_to_null, to_epoch_ms, ts_lit
 from tessera.functions.constants import DAY_MS, MAX_RECENCY_DAYS, NEVER_PURCHASED, WINDOWS
 from tessera.operators.validation import counted_events
 
-AMOUNT_TYPE = "decimal(38,10)"
 PROFILE = ("account_id", "customer_id")
 
+# Money is summed exactly as whole units of 1e-5 in 64-bit integers: cheaper than
+# wide decimals and independent of summation order.
+AMOUNT_SCALE = 100_000
+
+
+def amount_units(amount: Column) -> Column:
+    """An amount as a whole number of 1e-5 units."""
+    return F.round(amount * F.lit(float(AMOUNT_SCALE))).cast("bigint")
+
+
+def from_units(units: Column) -> Column:
+    """A sum of 1e-5 units back as a double amount."""
+    return (units / F.lit(float(AMOUNT_SCALE))).cast("double")
+
+
+def keep_entries(df: DataFrame, keys, entries) -> DataFrame:
+    """Unpivot an array of structs with a boolean ``keep`` field into rows, keeping the flagged ones.
+
+    ``inline`` followed by a plain filter stays in generated code (a lambda
+    ``filter`` over the array would be interpreted row by row).
+    """
+    return df.select(*keys, F.inline(F.array(*entries))).filter(F.col("keep")).drop("keep")
+
 
 def windowed_events(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
     """Counted events inside the longest window, with ``age_ms``."""
@@ -42,19 +64,17 @@ def _in_window(ms: int) -> Column:
 
 
 def _purchase_amount() -> Column:
-    return F.when(F.col("event_type") == "purchase_made", F.col("properties.amount").cast(AMOUNT_TYPE))
+    return F.when(F.col("event_type") == "purchase_made", amount_units(F.col("properties.amount")))
 
 
 def _window_counts(df: DataFrame, keys: Sequence[str], windows=WINDOWS) -> DataFrame:
     """One row per key and window with ``event_count >= 1``."""
     agg = df.groupBy(*keys).agg(*[F.count_if(_in_window(ms)).alias(f"n_{w}") for w, ms in windows])
-    long = agg.select(
-        *keys,
-        F.inline(
-            F.array(*[F.struct(F.lit(w).alias("window"), F.col(f"n_{w}").alias("event_count")) for w, _ in windows])
-        ),
-    )
-    return long.filter(F.col("event_count") > 0)
+    entries = [
+        F.struct((F.col(f"n_{w}") > 0).alias("keep"), F.lit(w).alias("window"), F.col(f"n_{w}").alias("event_count"))
+        for w, _ in windows
+    ]
+    return keep_entries(agg, list(keys), entries)
 
 
 def fan_out_increments(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
@@ -96,10 +116,9 @@ def fan_out_increments(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
                 F.col("amount").alias("increment"),
             ),
         ]
-    kept = F.filter(F.array(*candidates), lambda x: x["keep"])
-    return df.select(
-        "event_id", "account_id", "customer_id", F.inline(kept)
-    ).select("event_id", "account_id", "customer_id", "metric_name", "increment")
+    return keep_entries(df, ["event_id", "account_id", "customer_id"], candidates).select(
+        "event_id", "account_id", "customer_id", "metric_name", "increment"
+    )
 
 
 def customer_counters(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
@@ -150,7 +169,7 @@ def customer_counters(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
             F.struct(
                 ((gid == 3) & (t == "purchase_made") & (F.col(f"na_{w}") > 0)).alias("keep"),
                 F.lit(f"purchase_amount_{w}").alias("metric_name"),
-                F.col(f"s_{w}").cast("double").alias("metric_value"),
+                from_units(F.col(f"s_{w}")).alias("metric_value"),
             ),
             F.struct(
                 ((gid == 1) & F.col("campaign_id").isNotNull() & (F.col(f"n_{w}") > 0)).alias("keep"),
@@ -168,8 +187,7 @@ def customer_counters(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
                 n.alias("metric_value"),
             ),
         ]
-    kept = F.filter(F.array(*entries), lambda x: x["keep"])
-    return grouped.select("account_id", "customer_id", F.inline(kept)).select(
+    return keep_entries(grouped, ["account_id", "customer_id"], entries).select(
         "account_id",
         "customer_id",
         "metric_name",
@@ -204,7 +222,7 @@ def purchase_amounts(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
     """Sum of purchase amounts per (profile, window); zeros and negatives included."""
     df = windowed_events(events, as_of, windows).filter(
         (F.col("event_type") == "purchase_made") & F.col("properties.amount").isNotNull()
-    ).withColumn("amount", F.col("properties.amount").cast(AMOUNT_TYPE))
+    ).withColumn("amount", amount_units(F.col("properties.amount")))
     agg = df.groupBy("account_id", "customer_id").agg(
         *[F.count_if(_in_window(ms)).alias(f"n_{w}") for w, ms in windows],
         *[F.sum(F.when(_in_window(ms), F.col("amount"))).alias(f"s_{w}") for w, ms in windows],
@@ -218,7 +236,7 @@ def purchase_amounts(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
                     F.struct(
                         F.lit(w).alias("window"),
                         F.col(f"n_{w}").alias("n"),
-                        F.col(f"s_{w}").cast("double").alias("amount_sum"),
+                        from_units(F.col(f"s_{w}")).alias("amount_sum"),
                     )
                     for w, _ in windows
                 ]
