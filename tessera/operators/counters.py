@@ -311,3 +311,40 @@ def discount_sensitivity(events: DataFrame, as_of) -> DataFrame:
         F.round(F.least(F.lit(1.0), F.col("purchases_with_campaign_id") / F.col("total_purchases")), 4),
     ).otherwise(F.lit(0.0))
     return h.select("account_id", "customer_id", share.alias("discount_sensitivity"))
+
+
+def segment_inputs(events: DataFrame, as_of, metrics) -> DataFrame:
+    """One wide row per profile with the named ``{type}_{window}`` counts and the
+    purchase history, straight from the event log in a single aggregate.
+
+    ``metrics`` are names like ``email_opened_7d`` (``purchase_amount_30d`` sums
+    amounts).  Counts are 0 rather than absent, which rules treat alike.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    windows = dict(WINDOWS)
+    df = counted_events(events).filter(F.col("timestamp") <= F.lit(as_of_ms)).withColumn(
+        "age_ms", F.lit(as_of_ms) - F.col("timestamp")
+    )
+    aggs = []
+    for name in metrics:
+        prefix, w = name.rsplit("_", 1)
+        inside = _in_window(windows[w])
+        if prefix == "purchase_amount":
+            units = F.sum(F.when(inside & (F.col("event_type") == "purchase_made"), amount_units(F.col("properties.amount"))))
+            aggs.append(from_units(units).alias(name))
+        else:
+            aggs.append(F.count_if(inside & (F.col("event_type") == prefix)).cast("double").alias(name))
+    is_purchase = F.col("event_type") == "purchase_made"
+    agg = df.groupBy("account_id", "customer_id").agg(
+        *aggs,
+        F.max(F.when(is_purchase, F.col("timestamp"))).alias("last_purchase_ms"),
+        F.count_if(is_purchase).alias("total_purchases"),
+        F.count_if(is_purchase & (F.col("properties.campaign_id") != "")).alias("purchases_with_campaign_id"),
+    )
+    days = F.floor((F.lit(as_of_ms) - F.col("last_purchase_ms")) / F.lit(DAY_MS))
+    return agg.withColumn(
+        "days_since_last_purchase",
+        F.when(F.col("last_purchase_ms").isNull(), F.lit(float(NEVER_PURCHASED))).otherwise(
+            F.least(days, F.lit(MAX_RECENCY_DAYS)).cast("double")
+        ),
+    )

@@ -31,9 +31,9 @@ def _audience(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     )
 
 
-def _actions(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+def _actions(spark: SparkSession, data_dir: str, as_of, audience: DataFrame | None = None) -> DataFrame:
     return campaigns.schedule_actions(
-        _audience(spark, data_dir, as_of),
+        audience if audience is not None else _audience(spark, data_dir, as_of),
         read_table(spark, data_dir, "campaigns"),
         read_table(spark, data_dir, "decision_log"),
         _features(spark, data_dir, as_of),
@@ -63,8 +63,9 @@ def schedule_actions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
 
 def campaign_summary(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Targeted, scheduled, excluded and per-arm counts per campaign."""
+    audience = _audience(spark, data_dir, as_of)
     return campaigns.campaign_summary(
-        read_table(spark, data_dir, "campaigns"), _audience(spark, data_dir, as_of), _actions(spark, data_dir, as_of)
+        read_table(spark, data_dir, "campaigns"), audience, _actions(spark, data_dir, as_of, audience)
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import to_epoch_ms, ts_lit
 from tessera.functions.constants import SAMPLE_AS_OF
 from tessera.operators import accounts, counters, features, segments
 from tessera.sources import versioned
@@ -211,33 +210,18 @@ def segment_sizes_from_counters(spark: SparkSession, data_dir: str, as_of=SAMPLE
 
 
 def segment_counts_from_events(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
-    """Segment sizes computed end to end from the event log: counters, wide rows, rules.
+    """How many customers are in each segment now, computed end to end from the event log.
 
-    Rules that read written-back scores see them only when the event log carries
-    them, so the sizes of at_risk, vip_lapsed and discount_sensitive come from
-    the purchase history derived from the same events.
+    One aggregate per profile yields the windowed counts the rules read and the
+    purchase history (recency, discount sensitivity); the seven rules are then
+    one projection and the sizes one small aggregate, largest first.  Scores
+    that only a feature job writes back (the value tier) are absent here, so
+    ``vip_lapsed`` is empty unless the counter table carries them.
     """
-    ev = events(spark, data_dir)
-    counter_rows = counters.customer_counters(ev, as_of)
-    history = counters.profile_history(ev, as_of).select(
-        "account_id",
-        "customer_id",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("days_since_last_purchase").alias("metric_name"),
-                    F.col("days_since_last_purchase").cast("double").alias("metric_value"),
-                ),
-                F.struct(
-                    F.lit("discount_sensitivity").alias("metric_name"),
-                    features.discount_sensitivity_col(
-                        F.col("purchases_with_campaign_id"), F.col("total_purchases")
-                    ).alias("metric_value"),
-                ),
-            )
-        ),
-    ).withColumn("computed_at", ts_lit(to_epoch_ms(as_of)))
-    rows = counter_rows.unionByName(history)
-    return segments.segment_sizes(segments.evaluate_from_counters(rows, as_of)).orderBy(
-        F.col("members").desc(), "segment_name"
-    )
+    needed = [m for m in features.WIDE_METRICS if m not in ("clv_tier", "days_since_last_purchase", "discount_sensitivity")]
+    wide = counters.segment_inputs(events(spark, data_dir), as_of, needed).withColumn(
+        "discount_sensitivity",
+        features.discount_sensitivity_col(F.col("purchases_with_campaign_id"), F.col("total_purchases")),
+    ).withColumn("clv_tier", F.lit(None).cast("double"))
+    verdicts = segments.evaluate_segments(wide, as_of)
+    return segments.segment_sizes(verdicts).orderBy(F.col("members").desc(), "segment_name")
