@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import to_epoch_ms, ts_lit
 from tessera.functions.constants import DAY_MS, DISCOUNT_ARMS, OBJECTIVE_TARGETS, SENDABLE_ARMS
+from tessera.operators.sizing import broadcast_if_small
 from tessera.sources.versioned import latest_segment_verdicts
 
 PROFILE = ["account_id", "customer_id"]
@@ -73,9 +74,10 @@ def campaign_audience(
     as_of_ms = to_epoch_ms(as_of)
     current = latest_segment_verdicts(membership)
     positive = current.filter(F.col("in_segment") == 1)
+    # Campaign targets are few; broadcasting them keeps the verdicts of a large
+    # account from landing in one shuffle partition keyed by (account, segment).
     members = (
-        campaign_targets(campaigns)
-        .join(positive, ["account_id", "segment_name"])
+        positive.join(broadcast_if_small(campaign_targets(campaigns)), ["account_id", "segment_name"])
         .select("campaign_id", *PROFILE)
         .distinct()
     )
@@ -101,7 +103,7 @@ def campaign_audience(
         )
     )
     return (
-        members.join(settings, "campaign_id")
+        members.join(broadcast_if_small(settings), "campaign_id")
         .join(suppressed, PROFILE, "left")
         .join(last_contact, PROFILE, "left")
         .join(purchasers, PROFILE, "left")
