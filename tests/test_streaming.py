@@ -50,3 +50,54 @@ def test_account_stream_equals_batch(spark, sf001, tmp_path):
     batch = accounts.account_period_metrics(read_table(spark, sf001, "customer_events"), SAMPLE_AS_OF)
     only_stream, only_batch = diff([tuple(r) for r in result.select(*batch.columns).collect()], [tuple(r) for r in batch.collect()])
     assert not only_stream and not only_batch
+
+
+def test_profile_refresh_stream_matches_batch_evaluation(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.constants import WRITTEN_BACK_METRICS
+    from tessera.operators import segments
+    from tessera.sources.tables import stream_table
+    from tessera.streaming import jobs
+
+    counters_rows = read_table(spark, sf001, "customer_counters")
+    membership = read_table(spark, sf001, "segment_membership")
+    result = jobs.run_profile_refresh(spark, stream_table(spark, sf001, "customer_counters"), membership, str(tmp_path / "s"), SAMPLE_AS_OF)
+    touched = counters_rows.filter(~F.col("metric_name").isin(*WRITTEN_BACK_METRICS)).select("account_id", "customer_id").distinct()
+    fresh = segments.evaluate_from_counters(counters_rows.join(touched, ["account_id", "customer_id"], "left_semi"), SAMPLE_AS_OF)
+    expected = segments.merge_verdicts(membership, fresh).select("account_id", "customer_id", "segment_name", "in_segment")
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_reward_stream_matches_batch_past_every_window(spark, sf001, tmp_path):
+    from datetime import timedelta
+
+    from tessera.operators import rewards
+    from tessera.sources.tables import stream_table
+    from tessera.streaming import jobs
+
+    decisions = read_table(spark, sf001, "decision_log")
+    result = jobs.run_reward_stream(
+        spark, stream_table(spark, sf001, "decision_log"), stream_table(spark, sf001, "customer_events"), str(tmp_path / "s")
+    )
+    late = SAMPLE_AS_OF + timedelta(days=400)
+    batch = rewards.attribute_rewards(decisions, read_table(spark, sf001, "customer_events"), late)
+    cols = ["decision_id", "account_id", "customer_id", "arm_chosen", "reward"]
+    assert sorted(map(tuple, result.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
+
+
+def test_checkout_stream_matches_batch_once_time_has_passed(spark, sf001, tmp_path):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from tessera.operators import commerce
+    from tessera.sources.tables import stream_table
+    from tessera.streaming import jobs
+
+    result = jobs.run_abandoned_checkouts(spark, stream_table(spark, sf001, "webhooks"), str(tmp_path / "s"))
+    hooks = read_table(spark, sf001, "webhooks").withColumn("row_position", F.lit(0))
+    batch = commerce.abandoned_checkouts(hooks, SAMPLE_AS_OF + timedelta(days=400))
+    cols = ["account_id", "checkout_token", "customer_id", "checkout_at", "amount"]
+    only_stream, only_batch = diff([tuple(r) for r in result.select(cols).collect()], [tuple(r) for r in batch.select(cols).collect()])
+    assert not only_stream and not only_batch
