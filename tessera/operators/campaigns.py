@@ -209,7 +209,7 @@ def unnecessary_discounts(decisions: DataFrame, features: DataFrame) -> DataFram
     ``features`` are loaded vectors; profiles without one count with defaults
     (tier low, order value 0), so they are never unnecessary.
     """
-    discounts = decisions.filter(F.col("arm_chosen").isin(*DISCOUNT_ARMS)).dropDuplicates(["decision_id"])
+    discounts = decisions.filter(F.col("arm_chosen").isin(*DISCOUNT_ARMS)).select("decision_id", *PROFILE).distinct()
     high = features.filter(
         F.col("clv_tier").isin("high", "vip") | (F.col("avg_order_value") > 250)
     ).select(*PROFILE).distinct().withColumn("high_value", F.lit(True))
@@ -243,7 +243,11 @@ def compare_policies(
     """
     from tessera.operators.rewards import window_revenue
 
-    labelled = decisions.dropDuplicates(["decision_id"]).withColumn("policy", policy if policy is not None else default_policy())
+    labelled = (
+        decisions.select("decision_id", "campaign_id", *PROFILE, "arm_chosen", "created_at")
+        .distinct()
+        .withColumn("policy", policy if policy is not None else default_policy())
+    )
     revenue = window_revenue(labelled, events, as_of)
     per_decision = labelled.join(latest_rewards(rewards), "decision_id", "left").join(revenue, "decision_id", "left")
     stats = per_decision.groupBy("policy").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.campaigns import latest_rewards
+from tessera.operators.rewards import distinct_decisions
 from tessera.operators.segments import RULE_TEXT
 from tessera.sources.versioned import latest_account_metrics, latest_counters, latest_segment_verdicts
 
@@ -112,7 +113,7 @@ def customer_activity(counters: DataFrame, page: int = 1, page_size: int = 20) -
 
 def decision_history(decisions: DataFrame, rewards: DataFrame, limit: int = 20) -> DataFrame:
     """Each profile's ``limit`` newest decisions with their latest reward."""
-    distinct = decisions.dropDuplicates(["decision_id"])
+    distinct = distinct_decisions(decisions)
     w = Window.partitionBy(*PROFILE).orderBy(F.col("created_at").desc(), F.col("decision_id").desc())
     top = distinct.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
     return top.join(latest_rewards(rewards), "decision_id", "left").select(
@@ -123,7 +124,7 @@ def decision_history(decisions: DataFrame, rewards: DataFrame, limit: int = 20)
 def recent_decisions(decisions: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` newest distinct decisions overall."""
     return (
-        decisions.dropDuplicates(["decision_id"])
+        distinct_decisions(decisions, ("decision_id", *PROFILE, "arm_chosen", "feature_snapshot", "created_at"))
         .orderBy(F.col("created_at").desc(), F.col("decision_id").desc())
         .limit(limit)
         .select("decision_id", *PROFILE, "arm_chosen", "feature_snapshot", "created_at")
