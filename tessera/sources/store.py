@@ -17,14 +17,20 @@ from pyspark.sql import SparkSession
 from tessera.session import checkpoint_dir
 
 
+# Version of the stored table layouts (schemas, partitioning, stream state).  It
+# is part of every store path, so a layout change starts from fresh tables and
+# checkpoints instead of reading state written in an older layout.
+STORE_LAYOUT = "3"
+
+
 def store_root(spark: SparkSession, data_dir: str) -> str:
-    """The store folder for jobs reading ``data_dir``; one per input folder."""
+    """The store folder for jobs reading ``data_dir``; one per input folder and layout."""
     root = spark.conf.get("tessera.store.dir", None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/tessera-store"
     tag = os.path.basename(data_dir.rstrip("/")) or "data"
     digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:8]
-    return f"{root.rstrip('/')}/{tag}-{digest}"
+    return f"{root.rstrip('/')}/layout-{STORE_LAYOUT}/{tag}-{digest}"
 
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
