@@ -39,12 +39,19 @@ def campaign_targets(campaigns: DataFrame) -> DataFrame:
     )
 
 
-def recent_contacts(profiles: DataFrame, decisions: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Whether each profile was contacted in ``[as_of - days, as_of]``, when, and with which arm."""
+def recent_contacts(
+    profiles: DataFrame, decisions: DataFrame, as_of, days: int = 7, ignore_no_send: bool = False
+) -> DataFrame:
+    """Whether each profile was contacted in ``[as_of - days, as_of]``, when, and with which arm.
+
+    A ``no_send`` decision counts as a contact unless ``ignore_no_send``.
+    """
     as_of_ms = to_epoch_ms(as_of)
     window = decisions.filter(
         (F.col("created_at") >= ts_lit(as_of_ms - days * DAY_MS)) & (F.col("created_at") <= ts_lit(as_of_ms))
     )
+    if ignore_no_send:
+        window = window.filter(F.col("arm_chosen") != "no_send")
     last = window.groupBy(*PROFILE).agg(
         F.max(F.struct("created_at", "decision_id", "arm_chosen")).alias("last")
     )

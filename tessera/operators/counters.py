@@ -48,15 +48,19 @@ def keep_entries(df: DataFrame, keys, entries) -> DataFrame:
     return df.select(*keys, F.inline(F.array(*entries))).filter(F.col("keep")).drop("keep")
 
 
-def windowed_events(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
-    """Counted events inside the longest window, with ``age_ms``."""
+def windowed_events(events: DataFrame, as_of, windows=WINDOWS, include_future: bool = False) -> DataFrame:
+    """Counted events inside the longest window, with ``age_ms``.
+
+    Events stamped after ``as_of`` are excluded unless ``include_future``, in
+    which case they enter every window (their age is negative), as a stream
+    that tests age only on arrival would count them.
+    """
     as_of_ms = to_epoch_ms(as_of)
     longest = max(ms for _, ms in windows)
-    return (
-        counted_events(events)
-        .filter((F.col("timestamp") >= F.lit(as_of_ms - longest)) & (F.col("timestamp") <= F.lit(as_of_ms)))
-        .withColumn("age_ms", F.lit(as_of_ms) - F.col("timestamp"))
-    )
+    in_range = F.col("timestamp") >= F.lit(as_of_ms - longest)
+    if not include_future:
+        in_range = in_range & (F.col("timestamp") <= F.lit(as_of_ms))
+    return counted_events(events).filter(in_range).withColumn("age_ms", F.lit(as_of_ms) - F.col("timestamp"))
 
 
 def _in_window(ms: int) -> Column:

@@ -62,3 +62,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
+
+
+def read_events(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """The event log at ``path`` (files of ``fmt``), as a batch table or as a stream.
+
+    A stream resumes from the position its query's checkpoint recorded; a batch
+    read is the backfill path.  Either way ``ts`` is added next to ``timestamp``.
+    """
+    opts = options or {}
+    if streaming:
+        schema = spark.read.format(fmt).options(**opts).load(path).schema
+        df = spark.readStream.format(fmt).schema(schema).options(**opts).load(path)
+    else:
+        df = spark.read.format(fmt).options(**opts).load(path)
+    return df.withColumn("ts", F.timestamp_millis("timestamp"))

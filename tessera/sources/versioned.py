@@ -94,3 +94,16 @@ def read_version(spark, path: str, version_ms: int, like: DataFrame) -> DataFram
     )
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.filter(F.col("version_ms") == F.lit(version_ms)).select(*like.columns)
+
+
+def log_decisions(decisions: DataFrame, path: str) -> None:
+    """Append decisions (with their feature snapshot) to the decision log, partitioned by month."""
+    out = decisions.withColumn("month", F.date_format(F.col("created_at"), "yyyyMM"))
+    out.write.mode("append").partitionBy("month").parquet(path)
+
+
+def log_rewards(rewards: DataFrame, logged: DataFrame, path: str) -> DataFrame:
+    """Append rewards whose decision has no logged reward yet; returns the rows appended."""
+    fresh = rewards.join(logged.filter(F.col("decision_id").isNotNull()).select("decision_id"), "decision_id", "left_anti")
+    fresh.withColumn("month", F.date_format(F.col("created_at"), "yyyyMM")).write.mode("append").partitionBy("month").parquet(path)
+    return fresh
