@@ -105,5 +105,8 @@ def log_decisions(decisions: DataFrame, path: str) -> None:
 def log_rewards(rewards: DataFrame, logged: DataFrame, path: str) -> DataFrame:
     """Append rewards whose decision has no logged reward yet; returns the rows appended."""
     fresh = rewards.join(logged.filter(F.col("decision_id").isNotNull()).select("decision_id"), "decision_id", "left_anti")
+    # Materialise in the shared checkpoint folder first: ``logged`` may read the
+    # very table being appended to, and the returned rows must be this append.
+    fresh = fresh.checkpoint(eager=True)
     fresh.withColumn("month", F.date_format(F.col("created_at"), "yyyyMM")).write.mode("append").partitionBy("month").parquet(path)
     return fresh

@@ -126,3 +126,10 @@ def test_approx_active_customers_within_five_percent(spark, sf001):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_future_events_enter_every_window_only_on_request(spark):
+    rows = [event("page_viewed", age_ms=-5 * HOUR)]
+    assert counters.customer_counters(events_df(spark, rows), AS_OF).count() == 0
+    df = counters.windowed_events(events_df(spark, rows), AS_OF, include_future=True)
+    assert df.count() == 1 and df.first()["age_ms"] < 0

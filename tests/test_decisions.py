@@ -182,3 +182,23 @@ def test_recent_contacts_and_audience_reasons(spark):
     got = {r["customer_id"]: r for r in campaigns.recent_contacts(profiles, ds, AS_OF).collect()}
     assert got["c1"]["contacted"] and got["c1"]["last_arm"] == "sms_nudge"
     assert not got["c2"]["contacted"] and got["c2"]["last_arm"] is None
+
+
+def test_no_send_counts_as_contact_unless_ignored(spark):
+    profiles = spark.createDataFrame([("m", "c1")], "account_id string, customer_id string")
+    ds = decisions_df(spark, [(1, None, "m", "c1", "no_send", "{}", AS_OF - timedelta(days=1))])
+    assert campaigns.recent_contacts(profiles, ds, AS_OF).first()["contacted"]
+    assert not campaigns.recent_contacts(profiles, ds, AS_OF, ignore_no_send=True).first()["contacted"]
+
+
+def test_reward_log_appends_each_decision_once(spark, tmp_path):
+    from tessera.sources.versioned import log_rewards
+
+    schema = "decision_id bigint, account_id string, customer_id string, arm_chosen string, reward double, created_at timestamp"
+    path = str(tmp_path / "rewards")
+    first = spark.createDataFrame([(1, "m", "c", "sms_nudge", 1.0, AS_OF), (2, "m", "c", "sms_nudge", 0.0, AS_OF)], schema)
+    empty = spark.createDataFrame([], schema)
+    assert log_rewards(first, empty, path).count() == 2
+    logged = spark.read.parquet(path)
+    assert log_rewards(first, logged, path).count() == 0
+    assert spark.read.parquet(path).count() == 2
