@@ -6,12 +6,12 @@ Avro binary-encoded event: ``event_id``, ``customer_id``, ``account_id`` (string
 record of five nullable fields (campaign_id, product_id, product_category
 strings, amount double, email_subject string).
 
-With the ``spark-avro`` package on the classpath ``from_avro`` can decode the
-body; without it, :func:`decode_records` runs this fixed-schema decoder over
-Arrow batches with ``mapInArrow``: the per-record work is a short Python helper
-and Spark still partitions and parallelises the records.  A record that does
-not decode completely (truncated, trailing bytes, bad enum index, bad UTF-8) is
-dropped.
+:func:`decode_records` runs a fixed-schema decoder over Arrow batches with
+``mapInArrow``: the per-record work is a short Python helper and Spark still
+partitions and parallelises the records.  A record that does not decode
+completely (truncated, trailing bytes, bad enum index, bad UTF-8) is dropped;
+that completeness check is why this decoder is used rather than ``from_avro``
+(which needs the separate spark-avro package and ignores trailing bytes).
 """
 
 from __future__ import annotations

@@ -133,3 +133,12 @@ def test_future_events_enter_every_window_only_on_request(spark):
     assert counters.customer_counters(events_df(spark, rows), AS_OF).count() == 0
     df = counters.windowed_events(events_df(spark, rows), AS_OF, include_future=True)
     assert df.count() == 1 and df.first()["age_ms"] < 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from tessera.sources.tables import events
+
+    ev = events(spark, sf001)
+    a = sorted(map(tuple, counters.customer_counters(ev, AS_OF).collect()))
+    b = sorted(map(tuple, counters.customer_counters(ev.repartition(13, "event_type"), AS_OF).collect()))
+    assert a == b
