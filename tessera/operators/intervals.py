@@ -49,9 +49,11 @@ def interval_sums(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     keys = list(keys)
     vals = list(values)
     p = points.select(*keys, "t", *vals, *_buckets("t"))
-    day_tot = p.groupBy(*keys, "day").agg(*[F.sum(v).alias(v) for v in vals])
-    hour_tot = p.groupBy(*keys, "day", "hour").agg(*[F.sum(v).alias(v) for v in vals])
-    min_tot = p.groupBy(*keys, "hour", "minute").agg(*[F.sum(v).alias(v) for v in vals])
+    # Minute totals are the one aggregate over the points; hour and day totals
+    # roll up from them (the minute exchange is shared by all three).
+    min_tot = p.groupBy(*keys, "day", "hour", "minute").agg(*[F.sum(v).alias(v) for v in vals])
+    hour_tot = min_tot.groupBy(*keys, "day", "hour").agg(*[F.sum(v).alias(v) for v in vals])
+    day_tot = hour_tot.groupBy(*keys, "day").agg(*[F.sum(v).alias(v) for v in vals])
 
     spans = intervals.select("id", *keys, "lo", "hi").filter(F.col("hi") > F.col("lo"))
     d_lo, d_hi = F.floor(F.col("lo") / DAY_MS), F.floor(F.col("hi") / DAY_MS)
