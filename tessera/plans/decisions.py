@@ -58,6 +58,13 @@ def attribute_rewards(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
     )
 
 
+def decision_revenue(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+    """Purchase revenue of the customer in each decision's 72-hour window (cut at ``as_of``)."""
+    ds = rewards.distinct_decisions(read_table(spark, data_dir, "decision_log").filter(F.col("created_at") <= ts_lit(to_epoch_ms(as_of))))
+    revenue = rewards.window_revenue(ds, events(spark, data_dir), as_of)
+    return ds.join(revenue, "decision_id").select("decision_id", "account_id", "customer_id", "arm_chosen", "revenue")
+
+
 def update_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's Beta posterior after the logged rewards."""
     return bandit.update_posteriors(_policy(spark, data_dir), read_table(spark, data_dir, "reward_log")).select(
