@@ -14,6 +14,7 @@ from test_broker import encode
 
 from tessera.plans import commerce, ingest
 
+# A made-up signing secret for the test.
 SECRET = "test_secret_not_real"
 
 
