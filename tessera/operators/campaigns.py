@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import to_epoch_ms, ts_lit
 from tessera.functions.constants import DAY_MS, DISCOUNT_ARMS, OBJECTIVE_TARGETS, SENDABLE_ARMS
 from tessera.operators.sizing import broadcast_if_small
+from tessera.session import materialize
 from tessera.sources.versioned import latest_segment_verdicts
 
 PROFILE = ["account_id", "customer_id"]
@@ -250,7 +251,7 @@ def compare_policies(
     """
     from tessera.operators.rewards import window_revenue
 
-    labelled = (
+    labelled = materialize(
         decisions.select("decision_id", "campaign_id", *PROFILE, "arm_chosen", "created_at")
         .distinct()
         .withColumn("policy", policy if policy is not None else default_policy())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import to_epoch_ms, ts_lit
 from tessera.functions.constants import POLICY_FEATURES, SAMPLE_AS_OF
 from tessera.operators import bandit, rewards
+from tessera.session import materialize
 from tessera.sources import store
 from tessera.sources.feature_store import policy_inputs
 from tessera.sources.tables import events, read_table
@@ -60,7 +61,9 @@ def attribute_rewards(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
 
 def decision_revenue(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Purchase revenue of the customer in each decision's 72-hour window (cut at ``as_of``)."""
-    ds = rewards.distinct_decisions(read_table(spark, data_dir, "decision_log").filter(F.col("created_at") <= ts_lit(to_epoch_ms(as_of))))
+    ds = materialize(
+        rewards.distinct_decisions(read_table(spark, data_dir, "decision_log").filter(F.col("created_at") <= ts_lit(to_epoch_ms(as_of))))
+    )
     revenue = rewards.window_revenue(ds, events(spark, data_dir), as_of)
     return ds.join(revenue, "decision_id").select("decision_id", "account_id", "customer_id", "arm_chosen", "revenue")
 

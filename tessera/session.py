@@ -53,3 +53,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local_dir)
     spark.sparkContext.setCheckpointDir(local_dir)
     return local_dir
+
+
+def materialize(df):
+    """``df`` computed once and saved in the shared checkpoint folder.
+
+    Used for a small input that several branches of a plan read (so it is
+    computed once) and to cut long lineages; a reliable checkpoint survives the
+    loss of the executors that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
