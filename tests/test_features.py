@@ -132,3 +132,18 @@ def test_latest_version_ties_take_the_greater_value(spark):
             ("m", "c", "x", 5.0, AS_OF)]
     got = latest_counters(counters_df(spark, rows)).collect()
     assert len(got) == 1 and got[0]["metric_value"] == 5.0
+
+
+def test_customer_search_pages_match_python(spark, sf001):
+    from tessera.operators.reports import list_customers
+    from tessera.sources.tables import read_table
+
+    loaded = load_features(read_table(spark, sf001, "feature_store"), AS_OF)
+    rows = loaded.select("account_id", "customer_id", "lifecycle_state", "clv_tier").collect()
+    matches = sorted((r for r in rows if "cust_00000002" in r["customer_id"].lower()), key=lambda r: (r["customer_id"], r["account_id"]))
+    assert len(matches) > 10
+    for page in (1, 2, 3):
+        got = [tuple(r) for r in list_customers(loaded, "CUST_00000002", page=page, page_size=5).collect()]
+        want = [(r["account_id"], r["customer_id"], r["lifecycle_state"], r["clv_tier"], (page - 1) * 5 + i + 1, len(matches))
+                for i, r in enumerate(matches[(page - 1) * 5: page * 5])]
+        assert sorted(got) == sorted(want)
