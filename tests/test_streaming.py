@@ -101,3 +101,20 @@ def test_checkout_stream_matches_batch_once_time_has_passed(spark, sf001, tmp_pa
     cols = ["account_id", "checkout_token", "customer_id", "checkout_at", "amount"]
     only_stream, only_batch = diff([tuple(r) for r in result.select(cols).collect()], [tuple(r) for r in batch.select(cols).collect()])
     assert not only_stream and not only_batch
+
+
+def test_counter_stream_can_count_redelivered_events_once(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = str(tmp_path / "events")
+    split_events(sf001, src, 2)
+    schema = read_table(spark, sf001, "customer_events").schema
+    result = stream_counters.run_counter_stream(
+        spark, stream_of(spark, src, schema).filter(F.col("event_id").isNotNull()), str(tmp_path / "s"), SAMPLE_AS_OF,
+        dedupe_event_ids=True,
+    )
+    unique = read_table(spark, sf001, "customer_events").filter(F.col("event_id").isNotNull()).dropDuplicates(["account_id", "event_id"])
+    batch = counters.customer_counters(unique, SAMPLE_AS_OF)
+    got = [tuple(r) for r in result.filter("metric_value != 0").select(*batch.columns).collect()]
+    only_stream, only_batch = diff(got, [tuple(r) for r in batch.filter("metric_value != 0").collect()])
+    assert not only_stream and not only_batch
