@@ -202,3 +202,15 @@ def test_reward_log_appends_each_decision_once(spark, tmp_path):
     logged = spark.read.parquet(path)
     assert log_rewards(first, logged, path).count() == 0
     assert spark.read.parquet(path).count() == 2
+
+
+def test_posterior_trajectory_fills_days_without_rewards(spark):
+    policy = spark.createDataFrame([("email_no_offer", 0, [0.0] * 8, 1.0, 2.0)], POLICY_SCHEMA)
+    day = timedelta(days=1)
+    log = spark.createDataFrame(
+        [(1, "m", "c", "email_no_offer", 1.0, AS_OF - 3 * day), (2, "m", "c", "email_no_offer", 0.0, AS_OF - day),
+         (3, "m", "c", "legacy_push", 1.0, AS_OF - 2 * day)],
+        "decision_id bigint, account_id string, customer_id string, arm_chosen string, reward double, created_at timestamp",
+    )
+    got = [(str(r["day"]), r["alpha"], r["beta"]) for r in bandit.posterior_trajectory(policy, log).orderBy("day").collect()]
+    assert got == [("2026-11-28", 2.0, 2.0), ("2026-11-29", 2.0, 2.0), ("2026-11-30", 2.0, 3.0)]
