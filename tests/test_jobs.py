@@ -57,3 +57,11 @@ def test_backfills_replace_their_version(spark, sf001):
     assert a == b == stored.count()
     metrics = ingest.backfill_account_metrics(spark, sf001, SAMPLE_AS_OF)
     assert metrics.count() == 4 * metrics.select("account_id").distinct().count()
+
+
+def test_refresh_without_lookback_covers_every_profile(spark, sf001):
+    from tessera.plans import profiles
+
+    refreshed = ingest.refresh_features(spark, sf001, lookback_ms=None)
+    full = profiles.customer_features(spark, sf001).drop("updated_at")
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
