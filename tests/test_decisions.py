@@ -214,3 +214,16 @@ def test_posterior_trajectory_fills_days_without_rewards(spark):
     )
     got = [(str(r["day"]), r["alpha"], r["beta"]) for r in bandit.posterior_trajectory(policy, log).orderBy("day").collect()]
     assert got == [("2026-11-28", 2.0, 2.0), ("2026-11-29", 2.0, 2.0), ("2026-11-30", 2.0, 3.0)]
+
+
+def test_weight_drift_is_euclidean_distance(spark):
+    policy = policy_df(spark)
+    rng = np.random.default_rng(5)
+    rows = [("sms_nudge", [float(v) for v in rng.random(8)], float(rng.random()), AS_OF_MS - DAY * 5) for _ in range(30)]
+    samples = spark.createDataFrame(rows, "arm string, features array<double>, reward double, timestamp bigint")
+    refit = bandit.refit_weights(policy, samples, AS_OF_MS)
+    drift = {r["arm"]: r["drift"] for r in bandit.weight_drift(refit).collect()}
+    for r in refit.collect():
+        expected = float(np.linalg.norm(np.array(r["weights"]) - np.array(r["old_weights"])))
+        assert abs(drift[r["arm"]] - expected) < 1e-12
+    assert drift["no_send"] == 0.0 and drift["sms_nudge"] > 0
