@@ -46,3 +46,13 @@ def test_segment_detail_percent_and_rule_text(spark):
     got = {r["segment_name"]: r for r in reports.segment_detail(spark.createDataFrame(rows, MEMBERSHIP)).collect()}
     assert (got["at_risk"]["members"], got["at_risk"]["evaluated"], got["at_risk"]["percent"]) == (1, 3, 33.3)
     assert got["at_risk"]["rule"] and got["holiday_shoppers_2025"]["rule"] is None
+
+
+def test_customer_activity_second_page(spark):
+    rows = [("m", "c1", f"metric_{i:02d}", float(i), AS_OF - timedelta(minutes=i % 3)) for i in range(25)]
+    counters = spark.createDataFrame(rows, "account_id string, customer_id string, metric_name string, metric_value double, computed_at timestamp")
+    got = reports.customer_activity(counters, page=2, page_size=20).collect()
+    ordered = sorted(rows, key=lambda r: (-(r[4].timestamp()), r[2]))
+    assert [(r["metric_name"], r["rank"], r["total"]) for r in sorted(got, key=lambda r: r["rank"])] == [
+        (r[2], 21 + i, 25) for i, r in enumerate(ordered[20:])
+    ]
