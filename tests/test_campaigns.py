@@ -56,3 +56,11 @@ def test_customer_activity_second_page(spark):
     assert [(r["metric_name"], r["rank"], r["total"]) for r in sorted(got, key=lambda r: r["rank"])] == [
         (r[2], 21 + i, 25) for i, r in enumerate(ordered[20:])
     ]
+
+
+def test_suppression_is_exactly_churned_and_filters_by_account(spark):
+    features = spark.createDataFrame(
+        [("m", "c1", "churned", "low", 0.0), ("m", "c2", "Churned", "low", 0.0), ("n", "c3", "churned", "low", 0.0)], FEATURES
+    )
+    assert sorted(map(tuple, campaigns.suppression_list(features).collect())) == [("m", "c1"), ("n", "c3")]
+    assert [tuple(r) for r in campaigns.suppression_list(features, account="n").collect()] == [("n", "c3")]
