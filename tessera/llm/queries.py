@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.repeats import remove_repeats
+from tessera.llm.similar import similar_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +22,9 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     words = F.trim(F.regexp_replace(F.coalesce("document.text", F.lit("")), r"[ \t-\r]+", " "))
     return remove_repeats(docs).select("document.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles and the first document of its group of near copies."""
+    found = similar_documents(_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
