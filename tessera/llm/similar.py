@@ -68,7 +68,8 @@ class ShingleSets:
 class _Block:
     """A block's shingle sets, its classes of equal sets and their rarest shared shingles."""
 
-    def __init__(self, table: pa.Table, size: int):
+    def __init__(self, table: pa.Table, size: int, key_bits: int = 64):
+        self.mask = np.uint64(~((1 << (64 - key_bits)) - 1) % (1 << 64))
         self.sets, self.ids = ShingleSets(table["text"], size), table["id"].to_numpy()
         self.filled = np.flatnonzero(self.sets.n)
         print_ = self.sets.fingerprints()[self.filled]
@@ -94,12 +95,13 @@ class _Block:
 
     def shingle_keys(self):
         """Distinct shingles of the block's classes and in how many classes each is."""
-        order, starts, counts = B.grouped(self.hash)
-        return self.hash[order][starts], counts.astype(np.uint32)
+        keys = self.hash & self.mask
+        order, starts, counts = B.grouped(keys)
+        return keys[order][starts], counts.astype(np.uint32)
 
     def filed(self, frequency: np.ndarray, percent: int) -> pa.Table:
-        """Each class with the shingles under which it may meet a similar one."""
-        order, _, counts = B.grouped(self.hash)
+        """All documents; those that stand for a class with the shingles under which it may meet a similar one."""
+        order, _, counts = B.grouped(self.hash & self.mask)
         often = np.empty(len(order), dtype=np.uint32)
         often[order] = np.repeat(frequency, counts)
         order = np.lexsort((self.hash, often, self.doc))
@@ -108,16 +110,19 @@ class _Block:
         rank = np.arange(len(doc)) - first[doc]
         kept = (rank <= n[doc] - -(-percent * n[doc] // 100)) & (often[order] > 1)
         doc, keys = doc[kept], self.hash[order][kept]
-        docs, starts = np.unique(doc, return_index=True)
-        offsets = pa.array(np.append(starts, len(doc)), pa.int32())
+        some = np.bincount(doc, minlength=len(n))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(some)]), pa.int32())
+        sets = [self.sets.of(i) if k else None for i, k in enumerate(some)]
         return pa.table(
             [
-                pa.array(self.ids[docs]),
-                pa.array(n[docs], pa.int32()),
+                pa.array(self.ids),
+                pa.array(self.least),
+                pa.array(n, pa.int32()),
                 pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))),
-                pa.array([bitmap(self.sets.of(d)) for d in docs], pa.binary()),
+                pa.array([None if x is None else bitmap(x) for x in sets], pa.binary()),
+                pa.array([None if x is None else B.pack(np.diff(x, prepend=np.uint64(0))) for x in sets], pa.binary()),
             ],
-            names=["id", "n", "keys", "bits"],
+            names=["id", "class", "n", "keys", "bits", "hashes"],
         )
 
 
@@ -135,49 +140,72 @@ def _folded(bits: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8)) for x in bits])
 
 
-def possible_pairs(n: np.ndarray, component: np.ndarray, bits: np.ndarray, side: np.ndarray, percent: int):
-    """Pairs (i, j) of other components whose bitmaps do not rule the threshold out; ``side``: rows 0 meet rows 1, rows 2 meet all."""
-    found = []
-    step = max(1, (1 << 21) // max(1, len(n) * bits.shape[1]))
-    for at in range(0, len(n), step):
-        a = slice(at, at + step)
-        one, two = n[a, None], n[None, :]
-        fits = (component[a, None] != component[None, :]) & (100 * np.minimum(one, two) >= percent * np.maximum(one, two))
-        fits &= (side[a, None] != side[None, :]) | (side[a, None] == 2)
-        i, j = np.nonzero(fits & (np.arange(len(n))[None, :] > np.arange(at, min(at + step, len(n)))[:, None]))
-        i += at
-        for lo in range(0, len(i), 1 << 18):
-            x, y = i[lo : lo + (1 << 18)], j[lo : lo + (1 << 18)]
-            both = bits[x] & bits[y]
-            only_x = np.bitwise_count(bits[x] ^ both).sum(axis=1, dtype=np.int64)
-            only_y = np.bitwise_count(bits[y] ^ both).sum(axis=1, dtype=np.int64)
-            most = np.minimum(n[x] - only_x, n[y] - only_y)
-            ok = 100 * most >= percent * (n[x] + n[y] - most)
-            found.append(np.stack([x[ok], y[ok]]))
-    return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-
-
-def _compare_tile(percent: int):
-    def compare(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        i, j = possible_pairs(table["n"].to_numpy().astype(np.int64), table["component"].to_numpy(), _folded(table["bits"].to_pylist()), table["side"].to_numpy(), percent)
-        return pa.table({"a": np.maximum(ids[i], ids[j]), "b": np.minimum(ids[i], ids[j])})
+def possible_pairs(tile: np.ndarray, n: np.ndarray, component: np.ndarray, bits: np.ndarray, side: np.ndarray, percent: int):
+    """Pairs (i, j) of a tile whose bitmaps do not rule the threshold out, of different components.
+
+    Rows are ordered by ``tile``.  In a tile, rows of ``side`` 0 meet those of
+    side 1, and rows of side 2 meet all.
+    """
+    found, rows, lag = [np.zeros((2, 0), np.int64)], np.arange(len(tile)), 0
+    while True:  # each row with the next one, then with the one after that, ...
+        lag += 1
+        rows = rows[rows + lag < len(tile)]
+        rows = rows[tile[rows] == tile[rows + lag]]
+        if not len(rows):
+            return np.concatenate(found, axis=1)
+        x, y = rows, rows + lag
+        fits = (component[x] != component[y]) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
+        fits &= (side[x] != side[y]) | (side[x] == 2)
+        x, y = x[fits], y[fits]
+        both = bits[x] & bits[y]
+        only_x = np.bitwise_count(bits[x] ^ both).sum(axis=1, dtype=np.int64)
+        only_y = np.bitwise_count(bits[y] ^ both).sum(axis=1, dtype=np.int64)
+        most = np.minimum(n[x] - only_x, n[y] - only_y)
+        ok = 100 * most >= percent * (n[x] + n[y] - most)
+        found.append(np.stack([x[ok], y[ok]]))
+
+
+def _compare_tiles(percent: int):
+    """Task that compares the rows of each tile; the rows arrive ordered by band and tile."""
+
+    def pairs(table: pa.Table):
+        at = table["at"].to_numpy()
+        for band in np.unique(at):  # one width of bitmaps for each band
+            part = table.slice(lo := int(np.searchsorted(at, band)), int(np.searchsorted(at, band, side="right")) - lo)
+            ids, n = part["id"].to_numpy(), part["n"].to_numpy().astype(np.int64)
+            i, j = possible_pairs(part["tile"].to_numpy(), n, part["component"].to_numpy(), _folded(part["bits"].to_pylist()), part["side"].to_numpy(), percent)
+            found = np.unique(np.stack([np.maximum(ids[i], ids[j]), np.minimum(ids[i], ids[j])]), axis=1)
+            yield pa.record_batch({"a": found[0], "b": found[1]})
+
+    def compare(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            tile = table["tile"].to_numpy()
+            whole = int(np.append(np.flatnonzero(tile[1:] != tile[:-1]) + 1, 0).max()) if len(tile) else 0
+            yield from pairs(table.slice(0, whole))
+            held = table.slice(whole)
+        if held is not None:
+            yield from pairs(held)
 
     return compare
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold, by exact intersection of sorted arrays."""
 
     def check(batches):
         for batch in batches:
-            one, two = ShingleSets(batch["one"], size), ShingleSets(batch["two"], size)
-            n = np.array([len(np.intersect1d(one.of(i), two.of(i), assume_unique=True)) for i in range(batch.num_rows)], dtype=np.int64)
-            ok = pa.array(100 * n >= percent * (one.n + two.n - n))
-            yield batch.select(["a", "b"]).filter(ok)
-
-    joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
-    joined = joined.join(texts.select(F.col("id").alias("b"), F.col("text").alias("two")), "b")
+            ok = []
+            for one, two in zip(batch["one"].to_pylist(), batch["two"].to_pylist(), strict=True):
+                one, two = (np.cumsum(B.unpack(x, np.uint64), dtype=np.uint64) for x in (one, two))
+                both = len(np.intersect1d(one, two, assume_unique=True))
+                ok.append(100 * both >= percent * (len(one) + len(two) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+
+    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("one")), "a")
+    joined = joined.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("two")), "b")
     return joined.select("a", "b", "one", "two").mapInArrow(check, "a long, b long")
 
 
@@ -197,7 +225,8 @@ def _tiles(met: DataFrame) -> DataFrame:
     )
     lower = met.select("*", F.explode(others).alias("other")).select("*", F.col("band").alias("at"), F.col("chunk").alias("x"), F.col("other").alias("y"), F.lit(1).alias("next"), F.lit(0).alias("side"))
     upper = met.select("*", F.explode(others).alias("other")).select("*", (F.col("band") - 1).alias("at"), F.col("other").alias("x"), F.col("chunk").alias("y"), F.lit(1).alias("next"), F.lit(1).alias("side"))
-    return own.unionByName(lower).unionByName(upper)
+    dealt = own.unionByName(lower).unionByName(upper).withColumn("tile", F.xxhash64("key", "at", "next", "x", "y"))
+    return dealt.select("at", "tile", "id", "n", "component", "bits", "side").repartition("tile").sortWithinPartitions("at", "tile")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75, block_bytes: int = 8 << 20) -> DataFrame:
@@ -212,30 +241,28 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks, n = B.in_blocks(docs.select(id_col, text_col), id_col, text_col, block_bytes)
     by_block = blocks.groupBy("block")
 
+    # Frequencies only order the shingles, so keys may be as short as keeps them mostly apart.
+    key_bits = min(64, 28 + n.bit_length())
+
     def ask_sets(key, table):
         return B.request_rows(key[0].as_py(), *_Block(table, size).set_keys(), n)
 
-    def classes(key, table, least):
-        block = _Block(table, size)
-        block.keep_classes(B.answers(least, np.int64))
-        return pa.table({"id": block.ids, "n_shingles": block.sets.n.astype(np.int64), "class": block.least})
-
     def ask_shingles(key, table, least):
-        block = _Block(table, size)
+        block = _Block(table, size, key_bits)
         block.keep_classes(B.answers(least, np.int64))
         return B.request_rows(key[0].as_py(), *block.shingle_keys(), n)
 
     def file_classes(key, table, told):
-        block = _Block(table, size)
+        block = _Block(table, size, key_bits)
         steps = told["step"].to_numpy()
         block.keep_classes(B.answers(told.filter(pa.array(steps == 1)), np.int64))
         return block.filed(B.answers(told.filter(pa.array(steps == 2)), np.uint32), percent)
 
-    least = materialize(B.combine(by_block.applyInArrow(ask_sets, B.REQUEST), np.int64, np.minimum.reduceat))
-    to_block = by_block.cogroup(least.groupBy("block"))
-    counts = B.combine(to_block.applyInArrow(ask_shingles, B.REQUEST), np.uint32, np.add.reduceat)
+    least = B.combine(by_block.applyInArrow(ask_sets, B.REQUEST), np.int64, np.minimum.reduceat)
+    counts = B.combine(by_block.cogroup(least.groupBy("block")).applyInArrow(ask_shingles, B.REQUEST), np.uint32, np.add.reduceat)
     told = least.withColumn("step", F.lit(1)).unionByName(counts.withColumn("step", F.lit(2)))
-    filed = materialize(by_block.cogroup(told.groupBy("block")).applyInArrow(file_classes, "id long, n int, keys array<long>, bits binary"))
+    rows = materialize(by_block.cogroup(told.groupBy("block")).applyInArrow(file_classes, "id long, class long, n int, keys array<long>, bits binary, hashes binary"))
+    filed = rows.where("size(keys) > 0")
 
     # Bands of one size ratio: similar sets lie in the same or in neighbouring bands.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
@@ -244,8 +271,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hubs = hubs.select("key", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), "hub").groupBy("key", "band").agg(F.min("hub").alias("hub"))
     votes = keyed.join(hubs, ["key", "band"]).where("hub < id").groupBy("id", "hub").count()
     stars = votes.groupBy("id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub")).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    texts = blocks.select("id", "text")
-    links = materialize(verified(stars, texts, size, percent))
+    links = materialize(verified(stars, filed, percent))
     linked = materialize(components(links))
 
     placed = keyed.join(linked, "id", "left").select("key", "id", "n", "band", F.coalesce("component", "id").alias("component"))
@@ -253,11 +279,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     crowd = placed.groupBy("key", "band").agg(F.count("*").alias("in_band"))
     crowd = crowd.groupBy("key").agg(F.max("in_band").alias("rows"))
     met = placed.join(mixed.join(crowd, "key"), "key").join(filed.select("id", "bits"), "id")
-    tiles = _tiles(met).groupBy("key", "at", "next", "x", "y").applyInArrow(_compare_tile(percent), "a long, b long")
-    more = verified(tiles.distinct(), texts, size, percent)
+    tiles = _tiles(met).mapInArrow(_compare_tiles(percent), "a long, b long")
+    more = verified(tiles.distinct(), filed, percent)
     joined = components(links.unionByName(more))
 
-    rows = to_block.applyInArrow(classes, "id long, n_shingles long, class long")
     out = rows.join(joined.withColumnRenamed("id", "class"), "class", "left")
     real = lambda c: F.nullif(c, F.lit(int(B.NO_ID)))
-    return out.select(real(F.col("id")).alias("id"), "n_shingles", real(F.coalesce("component", "class")).alias("component"))
+    return out.select(real(F.col("id")).alias("id"), F.col("n").cast("long").alias("n_shingles"), real(F.coalesce("component", "class")).alias("component"))

@@ -61,7 +61,7 @@ def test_bitmaps_never_rule_out_a_similar_pair():
         one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
         two = one[: -(-3 * len(one) // 4)]
         bits = similar._folded([bitmap(one), bitmap(two)])
-        i, _ = possible_pairs(np.array([len(one), len(two)]), np.array([0, 1]), bits, np.array([2, 2]), 75)
+        i, _ = possible_pairs(np.zeros(2), np.array([len(one), len(two)]), np.array([0, 1]), bits, np.array([2, 2]), 75)
         assert len(i) == 1
 
 
