@@ -6,17 +6,28 @@ that can be compared between runs: digests and counts in place of long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.packing import pack_documents
+from tessera.llm.quality_rules import judge_quality
 from tessera.llm.repeats import remove_repeats
+from tessera.llm.sharding import interleaved_shards
 from tessera.llm.similar import similar_documents
+from tessera.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    """Path of a tokenizer file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many an earlier document already has, and a digest of the rest."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
@@ -28,3 +39,28 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of five-word shingles and the first document of its group of near copies."""
     found = similar_documents(_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its words and its tokens under a unigram vocabulary, to plan budgets and mixtures."""
+    return count_tokens(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir), max_tokens=4096)
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of equal row counts and equal mixture of sources."""
+    shards = interleaved_shards(_table(spark, data_dir, "documents"), shards=40)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ruled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its measures, whether it fails the plain limits, and whether the weighed rules keep it."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judge_quality(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality",
+    )
