@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.contamination import find_leaks
+from tessera.llm.html_text import extract_text
+from tessera.llm.language_model import score_fluency
 from tessera.llm.packing import pack_documents
+from tessera.llm.quality_model import fit_quality_model, score_quality
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.sharding import interleaved_shards
@@ -64,3 +68,29 @@ def ruled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality",
     )
+
+
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its score under a trigram model of all other documents."""
+    return score_fluency(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the classifier's score; a quarter of the ids is held out from training, to measure it."""
+    held_out = lambda c: F.crc32(F.coalesce(F.col(c).cast("string"), F.lit(""))) % 4 == 2
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    trusted = _table(spark, data_dir, "labels").where("quality = 1").where(~held_out("doc_id")).select("doc_id")
+    model = fit_quality_model(docs.where(~held_out("doc_id")), trusted)
+    scored = score_quality(docs, model).select("document.doc_id", held_out("document.doc_id").alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text."""
+    found = extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and the similarity."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
