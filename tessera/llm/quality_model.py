@@ -89,7 +89,7 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(np.min((above(unlabelled) + margin) / np.maximum(above(trusted), 1e-9)) - margin, 0.01, 0.99))
 
 
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, ranges: int = 8, steps: int = 400) -> QualityModel:
+def fit(trusted: np.ndarray, unlabelled: np.ndarray, ranges: int = 6, steps: int = 400) -> QualityModel:
     """Model from the measures of trusted good and of unlabelled texts."""
     every = np.concatenate([trusted, unlabelled])
     edges = np.quantile(every, np.linspace(0, 1, ranges + 1)[1:-1], axis=0).T
