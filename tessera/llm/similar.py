@@ -32,6 +32,8 @@ from tessera.session import materialize
 
 #: Classes of one shingle that a tile takes from each side.
 TILE_ROWS = 4096
+#: Smallest keys that a class carries into its tiles, to tell where a pair has met before.
+LEAST_KEYS = 4
 
 
 class ShingleSets:
@@ -140,11 +142,12 @@ def _folded(bits: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8)) for x in bits])
 
 
-def possible_pairs(tile: np.ndarray, n: np.ndarray, component: np.ndarray, bits: np.ndarray, side: np.ndarray, percent: int):
+def possible_pairs(tile: np.ndarray, n: np.ndarray, component: np.ndarray, bits: np.ndarray, side: np.ndarray, percent: int, key=None, least=None):
     """Pairs (i, j) of a tile whose bitmaps do not rule the threshold out, of different components.
 
     Rows are ordered by ``tile``.  In a tile, rows of ``side`` 0 meet those of
-    side 1, and rows of side 2 meet all.
+    side 1, and rows of side 2 meet all.  ``least`` holds each row's smallest keys:
+    a pair that shares one of them below the tile's own ``key`` is left to that one.
     """
     found, rows, lag = [np.zeros((2, 0), np.int64)], np.arange(len(tile)), 0
     while True:  # each row with the next one, then with the one after that, ...
@@ -162,7 +165,14 @@ def possible_pairs(tile: np.ndarray, n: np.ndarray, component: np.ndarray, bits:
         only_y = np.bitwise_count(bits[y] ^ both).sum(axis=1, dtype=np.int64)
         most = np.minimum(n[x] - only_x, n[y] - only_y)
         ok = 100 * most >= percent * (n[x] + n[y] - most)
-        found.append(np.stack([x[ok], y[ok]]))
+        x, y = x[ok], y[ok]
+        if least is not None:
+            met = np.zeros(len(x), dtype=bool)
+            for i in range(least.shape[1]):
+                mine = least[x, i]
+                met |= (mine < key[x]) & (mine[:, None] == least[y]).any(axis=1)
+            x, y = x[~met], y[~met]
+        found.append(np.stack([x, y]))
 
 
 def _compare_tiles(percent: int):
@@ -173,7 +183,7 @@ def _compare_tiles(percent: int):
         for band in np.unique(at):  # one width of bitmaps for each band
             part = table.slice(lo := int(np.searchsorted(at, band)), int(np.searchsorted(at, band, side="right")) - lo)
             ids, n = part["id"].to_numpy(), part["n"].to_numpy().astype(np.int64)
-            i, j = possible_pairs(part["tile"].to_numpy(), n, part["component"].to_numpy(), _folded(part["bits"].to_pylist()), part["side"].to_numpy(), percent)
+            i, j = possible_pairs(part["tile"].to_numpy(), n, part["component"].to_numpy(), _folded(part["bits"].to_pylist()), part["side"].to_numpy(), percent, part["key"].to_numpy(), np.array(part["least"].to_pylist()))
             found = np.unique(np.stack([np.maximum(ids[i], ids[j]), np.minimum(ids[i], ids[j])]), axis=1)
             yield pa.record_batch({"a": found[0], "b": found[1]})
 
@@ -226,7 +236,7 @@ def _tiles(met: DataFrame) -> DataFrame:
     lower = met.select("*", F.explode(others).alias("other")).select("*", F.col("band").alias("at"), F.col("chunk").alias("x"), F.col("other").alias("y"), F.lit(1).alias("next"), F.lit(0).alias("side"))
     upper = met.select("*", F.explode(others).alias("other")).select("*", (F.col("band") - 1).alias("at"), F.col("other").alias("x"), F.col("chunk").alias("y"), F.lit(1).alias("next"), F.lit(1).alias("side"))
     dealt = own.unionByName(lower).unionByName(upper).withColumn("tile", F.xxhash64("key", "at", "next", "x", "y"))
-    return dealt.select("at", "tile", "id", "n", "component", "bits", "side").repartition("tile").sortWithinPartitions("at", "tile")
+    return dealt.select("at", "tile", "id", "n", "component", "bits", "side", "key", "least").repartition("tile").sortWithinPartitions("at", "tile")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75, block_bytes: int = 8 << 20) -> DataFrame:
@@ -278,7 +288,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     crowd = placed.groupBy("key", "band").agg(F.count("*").alias("in_band"))
     crowd = crowd.groupBy("key").agg(F.max("in_band").alias("rows"))
-    met = placed.join(mixed.join(crowd, "key"), "key").join(filed.select("id", "bits"), "id")
+    met = placed.join(mixed.join(crowd, "key"), "key")
+    own = F.array_sort(F.collect_set("key"))
+    least = met.groupBy("id").agg(F.transform(F.sequence(F.lit(0), F.lit(LEAST_KEYS - 1)), lambda i: F.coalesce(F.get(own, i), F.element_at(own, -1))).alias("least"))
+    met = met.join(filed.select("id", "bits").join(least, "id"), "id")
     tiles = _tiles(met).mapInArrow(_compare_tiles(percent), "a long, b long")
     more = verified(tiles.distinct(), filed, percent)
     joined = components(links.unionByName(more))
