@@ -8,6 +8,7 @@ changed profiles before the pivot, so only their counters are aggregated.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +55,12 @@ def segment_members(wide: DataFrame, rule: Column) -> DataFrame:
 
 
 def segment_from_counters(counters: DataFrame, name: str) -> DataFrame:
-    """Members of one named default segment, from the counter table."""
+    """Members of one named default segment, from the counter table.
+
+    Only the rule's own metrics are read: a profile without any of them fails it.
+    """
+    metrics = sorted(set(re.findall(r"[a-z][a-z0-9_]*_[a-z0-9_]+", RULE_TEXT[name])))
+    counters = counters.filter(F.col("metric_name").isin(metrics))
     return segment_members(counters_wide(counters), default_rules()[name])
 
 

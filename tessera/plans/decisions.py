@@ -110,8 +110,8 @@ def close_rewards(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> Dat
     as_of_ms = to_epoch_ms(as_of)
     path = store.table_path(spark, data_dir, "reward_log")
     log = read_table(spark, data_dir, "reward_log").select("decision_id")
-    if store.path_exists(spark, path):
-        earlier = spark.read.parquet(path).filter(F.col("version_ms") < F.lit(as_of_ms)).select("decision_id")
+    if (stored := store.read_if_any(spark, path)) is not None:
+        earlier = stored.filter(F.col("version_ms") < F.lit(as_of_ms)).select("decision_id")
         log = log.unionByName(earlier)
     fresh = rewards.close_rewards(read_table(spark, data_dir, "decision_log"), log, events(spark, data_dir), as_of_ms)
     append_version(fresh, path, "created_at")

@@ -196,8 +196,8 @@ def refresh_segments(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, loo
     fresh = segments.refreshed_verdicts(read_table(spark, data_dir, "customer_counters"), as_of_ms, lookback_ms)
     path = store.table_path(spark, data_dir, "segment_membership")
     stored = read_table(spark, data_dir, "segment_membership")
-    if store.path_exists(spark, path):
-        earlier = spark.read.parquet(path).filter(F.col("version_ms") < F.lit(as_of_ms)).select(*stored.columns)
+    if (written := store.read_if_any(spark, path)) is not None:
+        earlier = written.filter(F.col("version_ms") < F.lit(as_of_ms)).select(*stored.columns)
         stored = stored.unionByName(earlier)
     append_version(fresh, path, "evaluated_at")
     written = read_version(spark, path, as_of_ms, fresh)

@@ -32,14 +32,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tesse
     builder = builder.config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is created and
-    registered, so ``DataFrame.checkpoint()`` and the store work in tests.
+    A session without one is an error: a folder of one machine's own would lose
+    data on a cluster.  ``local_session`` makes one for local runs.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -49,10 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir
-    local_dir = tempfile.mkdtemp(prefix="tessera-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    spark.sparkContext.setCheckpointDir(local_dir)
-    return local_dir
+    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def materialize(df):

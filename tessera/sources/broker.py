@@ -68,6 +68,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         if not b & 0x80:
             break
         shift += 7
+    if acc >> 64:  # no 64-bit integer
+        raise _Truncated
     return (acc >> 1) ^ -(acc & 1), pos
 
 
@@ -93,6 +95,10 @@ def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
     return struct.unpack_from("<d", buf, pos)[0], pos + 8
 
 
+# Event times from year 1 to 9999; others are corrupt and no timestamps.
+MIN_EVENT_MS, MAX_EVENT_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def decode_event(value: bytes | None):
     """The event fields of one framed record, or None when it does not decode completely."""
     if value is None or len(value) < FRAME_BYTES + 1:
@@ -107,6 +113,8 @@ def decode_event(value: bytes | None):
         if not 0 <= symbol < len(AVRO_EVENT_TYPE_SYMBOLS):
             return None
         ts, pos = _read_long(buf, pos)
+        if not MIN_EVENT_MS <= ts <= MAX_EVENT_MS:
+            return None
         campaign, pos = _read_optional(buf, pos, _read_string)
         product, pos = _read_optional(buf, pos, _read_string)
         category, pos = _read_optional(buf, pos, _read_string)

@@ -54,14 +54,19 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The parquet table ``name`` of ``data_dir`` as a file stream, in file order.
 
-    The folder is the stream source and a glob filter selects the table's
-    files, so files added later under the same name are picked up as new input.
+    A table that is a folder of part files is itself the stream source, and part
+    files added later are new input.  For a table of one file, its folder is the
+    source and a glob filter selects the file.
     """
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    in_parts = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    reader = spark.readStream.schema(schema)
+    if not in_parts:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(path.toString() if in_parts else data_dir.rstrip("/"))
 
 
 def read_events(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet", options: dict | None = None) -> DataFrame:

@@ -19,10 +19,6 @@ from tessera.session import local_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(cores=4, shuffle_partitions=8, app="tessera-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     session.conf.set("tessera.store.dir", str(tmp_path_factory.mktemp("store")))
     yield session
 
