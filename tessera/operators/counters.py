@@ -200,6 +200,15 @@ def customer_counters(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
     )
 
 
+def expired_counters(current: DataFrame, alive: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
+    """A zero at ``as_of`` for each non-zero window counter of ``current`` that is older and not in ``alive``."""
+    keys = ["account_id", "customer_id", "metric_name"]
+    now = ts_lit(to_epoch_ms(as_of))
+    is_window = F.col("metric_name").rlike(f"_({'|'.join(w for w, _ in windows)})$")
+    old = current.filter(is_window & (F.col("metric_value") != 0) & (F.col("computed_at") < now))
+    return old.join(alive.select(*keys), keys, "left_anti").select(*keys, F.lit(0.0).alias("metric_value"), now.alias("computed_at"))
+
+
 def event_type_counters(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
     """Events per (profile, event type, window)."""
     df = windowed_events(events, as_of, windows)

@@ -81,6 +81,28 @@ def segment_detail(membership: DataFrame, rules: dict[str, str] = RULE_TEXT) ->
     )
 
 
+def segment_changes(membership: DataFrame) -> DataFrame:
+    """Every time a profile entered or left a segment, with the time of the verdict before.
+
+    Verdicts of one instant are one version, in which membership wins.
+    """
+    key = [*PROFILE, "segment_name"]
+    versions = membership.groupBy(*key, "evaluated_at").agg(F.max("in_segment").alias("in_segment"))
+    by_time = Window.partitionBy(*key).orderBy("evaluated_at")
+    is_member = F.col("in_segment") == 1
+    return (
+        versions.select(
+            *key,
+            F.col("evaluated_at").alias("changed_at"),
+            F.when(is_member, "entered").otherwise("left").alias("change"),
+            F.lag("evaluated_at").over(by_time).alias("previous_at"),
+            (is_member != F.lag(is_member, 1, False).over(by_time)).alias("changed"),
+        )
+        .filter("changed")
+        .drop("changed")
+    )
+
+
 def customer_scores(features: DataFrame) -> DataFrame:
     """The three scores of every loaded feature vector."""
     return features.select(*PROFILE, "clv_tier", "churn_risk_score", "discount_sensitivity")

@@ -152,6 +152,11 @@ def segment_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_detail(read_table(spark, data_dir, "segment_membership"))
 
 
+def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries into and exits from segments, to trigger follow-ups such as win-back messages."""
+    return reports.segment_changes(read_table(spark, data_dir, "segment_membership"))
+
+
 def customer_scores(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """The three scores of every unexpired feature vector."""
     return reports.customer_scores(_features(spark, data_dir, as_of))

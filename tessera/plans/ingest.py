@@ -20,7 +20,7 @@ from tessera.sources.broker import decode_records
 from tessera.sources.feature_store import export_features
 from tessera.sources.feature_store import load_features as load_feature_hashes
 from tessera.sources.tables import events, read_table, read_with_position, stream_table
-from tessera.sources.versioned import append_version, read_version
+from tessera.sources.versioned import append_version, latest_counters, read_version
 
 LOOKBACK_MS = 10 * 60 * 1000
 
@@ -68,36 +68,38 @@ def broker_rejection_reason() -> F.Column:
     )
 
 
-def ingest_broker_events(spark: SparkSession, data_dir: str, dedup_delay: str = "7 days") -> DataFrame:
+def ingest_broker_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event topic into the event table, exactly once.
 
     The topic (here its record table, read as a file stream) is consumed with a
-    checkpoint, so a restart resumes from the last committed position.  Records
-    delivered twice (same topic, partition, offset) are dropped by a stateful
-    de-duplication bounded by a watermark on broker time.  Each micro-batch is
-    decoded, checked, and written with the batch id as its partition: invalid
-    events to the quarantine with a reason, valid ones to the event table.
-    Rewriting a batch's partition on replay keeps the sink idempotent.
+    checkpoint, so a restart resumes from the last committed position.  Each
+    micro-batch is decoded, checked, and written with the batch id as its
+    partition: invalid events to the quarantine with a reason, valid ones to the
+    event table.  Rewriting a batch's partition on replay keeps the sink
+    idempotent.  Records delivered twice (same topic, partition, offset) are
+    found among those already written, however late they or their copies are.
     """
     events_path = store.table_path(spark, data_dir, "broker_events")
     quarantine_path = store.table_path(spark, data_dir, "broker_quarantine")
     checkpoint = store.table_path(spark, data_dir, "_checkpoints/broker_events")
-    stream = (
-        stream_table(spark, data_dir, "event_messages")
-        .withColumnRenamed("timestamp", "broker_ts")
-        .withWatermark("broker_ts", dedup_delay)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
-    decoded = decode_records(stream)
+    decoded = decode_records(stream_table(spark, data_dir, "event_messages"))
+    key = ["topic", "partition", "offset"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.withColumn("reason", broker_rejection_reason()).withColumn("batch_id", F.lit(batch_id))
-        labelled.cache()
+        batch = batch.dropDuplicates(key).cache()
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        fresh = batch
+        for path in (events_path, quarantine_path):
+            if low is not None and (written := store.read_if_any(spark, path)) is not None:
+                # Offsets grow within each file, so the range skips most of what is stored.
+                earlier = written.filter((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+                fresh = fresh.join(earlier.select(*key), key, "left_anti")
+        labelled = fresh.select(*batch.columns).withColumn("reason", broker_rejection_reason()).withColumn("batch_id", F.lit(batch_id))
         good = labelled.filter(F.col("reason").isNull()).drop("reason")
         bad = labelled.filter(F.col("reason").isNotNull())
         for df, path in ((good, events_path), (bad, quarantine_path)):
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-        labelled.unpersist()
+        batch.unpersist()
 
     query = (
         decoded.writeStream.foreachBatch(write_batch)
@@ -106,7 +108,9 @@ def ingest_broker_events(spark: SparkSession, data_dir: str, dedup_delay: str =
         .start()
     )
     query.awaitTermination()
-    written = spark.read.parquet(events_path)
+    written = store.read_if_any(spark, events_path)
+    if written is None:
+        written = spark.createDataFrame([], decoded.schema)
     return written.select(*[c for c in DECODED_COLUMNS if c not in ("partition", "offset")], "partition", "offset")
 
 
@@ -146,6 +150,24 @@ def backfill_customer_counters(spark: SparkSession, data_dir: str, as_of=SAMPLE_
     return read_version(spark, path, as_of_ms, rows)
 
 
+def expire_counters(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+    """Zeros for stored window counters that have no event in their window at ``as_of``.
+
+    Without them the newest version of such a counter keeps its last value for
+    ever when its customer has no new events.  The zeros are stored as the version
+    of ``as_of``, which a rerun replaces.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    stored = read_table(spark, data_dir, "customer_counters")
+    path = store.table_path(spark, data_dir, "expired_counters")
+    if (written := store.read_if_any(spark, path)) is not None:
+        stored = stored.unionByName(written.filter(F.col("version_ms") < F.lit(as_of_ms)).select(*stored.columns))
+    alive = counters.customer_counters(events(spark, data_dir), as_of_ms)
+    rows = counters.expired_counters(latest_counters(stored), alive, as_of_ms)
+    append_version(rows, path, "computed_at")
+    return read_version(spark, path, as_of_ms, rows)
+
+
 def backfill_account_metrics(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """The four account metrics at ``as_of``, appended as one version of the metric table."""
     as_of_ms = to_epoch_ms(as_of)

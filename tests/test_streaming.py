@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 from compare import diff
+from rows import AS_OF, DAY, EVENT_SCHEMA, HOUR, event, events_df
 
 from tessera.functions.constants import SAMPLE_AS_OF
 from tessera.operators import accounts, counters
@@ -26,22 +28,45 @@ def stream_of(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
+def nonzero(rows) -> list[tuple]:
+    """Expired counters are written as 0, which a zero purchase sum also is: compare the rest."""
+    return [tuple(r) for r in rows.filter("metric_value != 0").select("account_id", "customer_id", "metric_name", "metric_value", "computed_at").collect()]
+
+
 def test_counter_stream_equals_batch_across_restart(spark, sf001, tmp_path):
-    src = str(tmp_path / "events")
-    split_events(sf001, src, 4)
+    src, later = tmp_path / "events", tmp_path / "later"
+    split_events(sf001, str(later), 4)
+    src.mkdir()
     schema = read_table(spark, sf001, "customer_events").schema
     root = str(tmp_path / "state")
-    # First run consumes two files, then stops; the second run resumes from the checkpoint.
-    stream_counters.run_counter_stream(spark, stream_of(spark, src, schema), root, SAMPLE_AS_OF,
-                                       trigger={"availableNow": True})
-    result = stream_counters.run_counter_stream(spark, stream_of(spark, src, schema), root, SAMPLE_AS_OF)
+    for files in (("part-000.parquet", "part-001.parquet"), ("part-002.parquet", "part-003.parquet")):
+        for name in files:  # the first run stops before the last two files exist
+            os.rename(later / name, src / name)
+        result = stream_counters.run_counter_stream(spark, stream_of(spark, str(src), schema), root, SAMPLE_AS_OF)
     batch = counters.customer_counters(read_table(spark, sf001, "customer_events"), SAMPLE_AS_OF)
-    got = [tuple(r) for r in result.filter("metric_value != 0").select(*batch.columns).collect()]
-    # Expired counters are written as 0, which a zero purchase sum also is: compare the rest.
-    only_stream, only_batch = diff(got, [tuple(r) for r in batch.filter("metric_value != 0").collect()])
+    only_stream, only_batch = diff(nonzero(result), nonzero(batch))
     assert not only_stream and not only_batch
 
 
+def test_counters_expire_and_no_event_is_lost_whatever_its_time(spark, tmp_path):
+    src, root = str(tmp_path / "events"), str(tmp_path / "state")
+    first = [event("email_opened", 30 * 60_000, "a"), event("page_viewed", -40 * DAY, "b")]
+    events_df(spark, first).write.parquet(src)
+    run = lambda as_of: stream_counters.run_counter_stream(spark, stream_of(spark, src, EVENT_SCHEMA), root, as_of)
+    assert {r[2] for r in nonzero(run(AS_OF)) if r[1] == "a"} >= {"email_opened_1h", "email_opened_30d"}
+    # Not on the hour, after a far-future event, with a late arrival.
+    now = AS_OF + timedelta(days=2, minutes=17)
+    events_df(spark, [event("link_clicked", 27 * DAY, "c")]).write.mode("append").parquet(src)
+    everything = counters.customer_counters(spark.read.parquet(src), now)
+    result = run(now)
+    assert sorted(nonzero(result)) == sorted(nonzero(everything))
+    assert result.filter("customer_id = 'a' and metric_name = 'email_opened_1h'").first().metric_value == 0
+    # No new events at all; by now the far-future one counts.
+    later = AS_OF + timedelta(days=41)
+    assert sorted(nonzero(run(later))) == sorted(nonzero(counters.customer_counters(spark.read.parquet(src), later)))
+    assert sorted(nonzero(run(later))) == sorted(nonzero(counters.customer_counters(spark.read.parquet(src), later)))
+
+
 def test_account_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "events")
     split_events(sf001, src, 3)
@@ -70,15 +95,13 @@ def test_profile_refresh_stream_matches_batch_evaluation(spark, sf001, tmp_path)
 
 
 def test_reward_stream_matches_batch_past_every_window(spark, sf001, tmp_path):
-    from datetime import timedelta
-
     from tessera.operators import rewards
     from tessera.sources.tables import stream_table
     from tessera.streaming import jobs
 
     decisions = read_table(spark, sf001, "decision_log")
     result = jobs.run_reward_stream(
-        spark, stream_table(spark, sf001, "decision_log"), stream_table(spark, sf001, "customer_events"), str(tmp_path / "s")
+        spark, stream_table(spark, sf001, "decision_log"), stream_table(spark, sf001, "customer_events"), str(tmp_path / "s"), SAMPLE_AS_OF
     )
     late = SAMPLE_AS_OF + timedelta(days=400)
     batch = rewards.attribute_rewards(decisions, read_table(spark, sf001, "customer_events"), late)
@@ -87,8 +110,6 @@ def test_reward_stream_matches_batch_past_every_window(spark, sf001, tmp_path):
 
 
 def test_checkout_stream_matches_batch_once_time_has_passed(spark, sf001, tmp_path):
-    from datetime import timedelta
-
     from pyspark.sql import functions as F
 
     from tessera.operators import commerce
@@ -118,3 +139,40 @@ def test_counter_stream_can_count_redelivered_events_once(spark, sf001, tmp_path
     got = [tuple(r) for r in result.filter("metric_value != 0").select(*batch.columns).collect()]
     only_stream, only_batch = diff(got, [tuple(r) for r in batch.filter("metric_value != 0").collect()])
     assert not only_stream and not only_batch
+
+
+def test_purchase_that_arrives_in_the_next_run_still_counts(spark, tmp_path):
+    from tessera.streaming import jobs
+
+    decision_schema = "decision_id bigint, account_id string, customer_id string, arm_chosen string, created_at timestamp"
+    src, log, root = str(tmp_path / "events"), str(tmp_path / "decisions"), str(tmp_path / "state")
+    made = AS_OF - timedelta(days=1)
+    spark.createDataFrame([(1, "merchant_001", "a", "no_send", made), (2, "merchant_001", "b", "no_send", made - timedelta(days=20))], decision_schema).write.parquet(log)
+    events_df(spark, [event("page_viewed", 2 * HOUR, "a")]).write.parquet(src)
+
+    def run():
+        decisions, events = stream_of(spark, log, decision_schema), stream_of(spark, src, EVENT_SCHEMA)
+        return {r.decision_id: r.reward for r in jobs.run_reward_stream(spark, decisions, events, root, AS_OF).collect()}
+
+    before = run()
+    events_df(spark, [event("purchase_made", HOUR, "a", amount=5.0), event("purchase_made", 20 * DAY, "b", amount=5.0)]).write.mode("append").parquet(src)
+    after = run()
+    assert before[1] == 0.0 and after[1] == 1.0
+    assert before[2] == after[2]  # logged when its window closed, and final
+    assert run() == after
+
+
+def test_order_that_arrives_in_the_next_run_completes_its_checkout(spark, tmp_path):
+    from tessera.streaming import jobs
+
+    schema = "topic string, shop_domain string, received_at timestamp, signature string, body string"
+    src, root = str(tmp_path / "hooks"), str(tmp_path / "state")
+    at = lambda minutes: AS_OF - timedelta(days=3) + timedelta(minutes=minutes)
+    checkout = lambda token, minutes: ("checkouts/create", "shop", at(minutes), None, f'{{"id": 1, "token": "{token}"}}')
+    spark.createDataFrame([checkout("old", -600), checkout("new", 0)], schema).write.parquet(src)
+    run = lambda: sorted(r.checkout_token for r in jobs.run_abandoned_checkouts(spark, stream_of(spark, src, schema), root).collect())
+    assert run() == ["new", "old"]
+    spark.createDataFrame([("orders/create", "shop", at(10), None, '{"id": 2, "checkout_token": "new"}')], schema).write.mode("append").parquet(src)
+    assert run() == ["old"]
+    spark.createDataFrame([checkout("late", -700)], schema).write.mode("append").parquet(src)
+    assert run() == ["late", "old"]
