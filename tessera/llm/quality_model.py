@@ -23,6 +23,8 @@ from tessera.llm.words import Words, window_hashes, window_starts, words_of
 
 _CLASSES = [range(65, 91), range(97, 123), range(48, 58), range(128, 256), b"!", b"?", b".", b",", b"|", b"#*$%&<>", b"@/\\_=+~^", b"\n", b"'\"-:;()[]{}`"]
 MEASURES = len(_CLASSES) + 6
+#: Text measured at a time; working arrays take some fifty times as much.
+PART_BYTES = 1 << 20
 
 
 def _repeats(doc: np.ndarray, keys: np.ndarray, docs: int) -> np.ndarray:
@@ -33,7 +35,13 @@ def _repeats(doc: np.ndarray, keys: np.ndarray, docs: int) -> np.ndarray:
 
 
 def measures(texts: pa.Array) -> np.ndarray:
-    """A row of measures for each text, from all of it."""
+    """A row of measures for each text, from all of it; a part of the texts at a time bounds the memory."""
+    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), len(texts)]
+    return np.concatenate([_measures(texts.slice(lo, hi - lo)) for lo, hi in zip(cuts[:-1], cuts[1:], strict=True)])
+
+
+def _measures(texts: pa.Array) -> np.ndarray:
     words: Words = words_of(texts)
     doc, n, hashes = words.doc_of_word(), words.counts, words.hashes()
     lengths = np.diff(np.concatenate([[0], np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))]))
