@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,5 +126,5 @@ def string_array(data: np.ndarray, lengths: Iterable[int], nulls: pa.Array | Non
     offsets = np.concatenate([[0], np.cumsum(np.asarray(lengths, dtype=np.int64))]).astype(np.int64)
     out = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
     if nulls is not None and nulls.true_count:
-        out = pa.compute.if_else(nulls, pa.scalar(None, pa.large_string()), out)
+        out = pc.if_else(nulls, pa.scalar(None, pa.large_string()), out)
     return out.cast(pa.string())

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def _repeats(doc: np.ndarray, keys: np.ndarray, docs: int) -> np.ndarray:
 
 def measures(texts: pa.Array) -> np.ndarray:
     """A row of measures for each text, from all of it; a part of the texts at a time bounds the memory."""
-    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), len(texts)]
     return np.concatenate([_measures(texts.slice(lo, hi - lo)) for lo, hi in zip(cuts[:-1], cuts[1:], strict=True)])
 
@@ -44,7 +45,7 @@ def measures(texts: pa.Array) -> np.ndarray:
 def _measures(texts: pa.Array) -> np.ndarray:
     words: Words = words_of(texts)
     doc, n, hashes = words.doc_of_word(), words.counts, words.hashes()
-    lengths = np.diff(np.concatenate([[0], np.cumsum(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False))]))
+    lengths = np.diff(np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))]))
     byte_doc = np.repeat(np.arange(len(lengths)), lengths)
     kind = np.full(256, len(_CLASSES), dtype=np.int64)
     for i, members in enumerate(_CLASSES):
