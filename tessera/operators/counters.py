@@ -311,6 +311,14 @@ def purchase_history(events: DataFrame, as_of) -> DataFrame:
     )
 
 
+def history_counters(events: DataFrame, as_of) -> DataFrame:
+    """The purchase history and send hour of each profile as counter rows, which features read."""
+    names = ("days_since_last_purchase", "total_purchases", "purchases_with_campaign_id", "preferred_send_hour")
+    entries = [F.struct(F.lit(n).alias("metric_name"), F.col(n).cast("double").alias("metric_value")) for n in names]
+    rows = profile_history(events, as_of).select("account_id", "customer_id", F.inline(F.array(*entries)))
+    return rows.withColumn("computed_at", ts_lit(to_epoch_ms(as_of)))
+
+
 def preferred_send_hour(events: DataFrame, as_of) -> DataFrame:
     """UTC hour in which each profile most often opens emails."""
     return profile_history(events, as_of).select("account_id", "customer_id", "preferred_send_hour")

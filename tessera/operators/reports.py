@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators.campaigns import latest_rewards
 from tessera.operators.rewards import distinct_decisions
 from tessera.operators.segments import RULE_TEXT
+from tessera.sources.feature_store import load_features
 from tessera.sources.versioned import latest_account_metrics, latest_counters, latest_segment_verdicts
 
 PROFILE = ["account_id", "customer_id"]
@@ -143,6 +144,47 @@ def decision_history(decisions: DataFrame, rewards: DataFrame, limit: int = 20)
     )
 
 
+def customer_profiles(
+    store: DataFrame, membership: DataFrame, counters: DataFrame, decisions: DataFrame, rewards: DataFrame, as_of, customers: list[str] | None = None
+) -> DataFrame:
+    """One row per profile that any of the tables knows: scores, segments, activity, last decision.
+
+    Each table is first reduced to its profiles; one aggregate over their union
+    then builds the row, so no table is joined to another.  Of several unexpired
+    feature hashes of a profile, the one that expires last counts.
+    """
+    newest = store.groupBy("redis_key").agg(F.max(F.struct("expires_at", "fields")).alias("v")).select("redis_key", "v.*")
+    loaded, made = load_features(newest, as_of), distinct_decisions(decisions)
+    if customers is not None:
+        loaded, membership, counters, made = (t.filter(F.col("customer_id").isin(customers)) for t in (loaded, membership, counters, made))
+    scores = ["lifecycle_state", "clv_tier", "churn_risk_score", "discount_sensitivity", "preferred_send_hour"]
+    total = F.when(F.col("metric_name") == "total_events_30d", F.struct("computed_at", "metric_value"))
+    last = made.groupBy(*PROFILE).agg(
+        F.max(F.struct("created_at", "decision_id", "arm_chosen")).alias("last"), F.count_distinct("decision_id").alias("decisions")
+    )
+    reward = latest_rewards(rewards).withColumnRenamed("decision_id", "last_id")
+    last = last.withColumn("last_id", F.col("last.decision_id")).join(reward, "last_id", "left")
+    parts = [
+        loaded.select(*PROFILE, F.struct(*scores).alias("scores")),
+        latest_segment_verdicts(membership).select(*PROFILE, F.when(F.col("in_segment") == 1, F.col("segment_name")).alias("segment")),
+        counters.groupBy(*PROFILE).agg(F.max(total)["metric_value"].alias("total_events_30d")),
+        last.select(*PROFILE, "decisions", F.struct("last.arm_chosen", "last.created_at", "reward").alias("last")),
+    ]
+    known = parts[0]
+    for part in parts[1:]:
+        known = known.unionByName(part, allowMissingColumns=True)
+    return known.groupBy(*PROFILE).agg(
+        F.max("scores").alias("scores"),
+        F.array_sort(F.collect_set("segment")).alias("segments"),
+        F.max("total_events_30d").alias("total_events_30d"),
+        F.coalesce(F.max("decisions"), F.lit(0)).cast("bigint").alias("decisions"),
+        F.max("last").alias("last"),
+    ).select(
+        *PROFILE, "scores.*", "segments", "total_events_30d", "decisions",
+        F.col("last.arm_chosen").alias("last_arm"), F.col("last.created_at").alias("last_decided_at"), F.col("last.reward").alias("last_reward"),
+    )
+
+
 def recent_decisions(decisions: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` newest distinct decisions overall."""
     return (

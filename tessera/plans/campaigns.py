@@ -9,6 +9,7 @@ from tessera.functions.columns import to_epoch_ms
 from tessera.functions.constants import POLICY_FEATURES, SAMPLE_AS_OF
 from tessera.operators import bandit, campaigns, reports
 from tessera.operators.features import all_profiles
+from tessera.plans.decisions import current_policy
 from tessera.sources import store
 from tessera.sources.feature_store import load_features, policy_inputs
 from tessera.sources.tables import read_table
@@ -103,7 +104,7 @@ def run_campaign_decisions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_O
     eligible = audience.filter(F.col("reason").isNull()).select("campaign_id", "account_id", "customer_id")
     fs = read_table(spark, data_dir, "feature_store")
     inputs = policy_inputs(fs, as_of, POLICY_FEATURES)
-    arms = bandit.read_policy(read_table(spark, data_dir, "bandit_policy"))
+    arms = bandit.read_policy(current_policy(spark, data_dir, as_of))
     # Profiles without an unexpired vector are scored on zero features.
     scored_inputs = eligible.join(inputs, ["account_id", "customer_id"], "left").withColumn(
         "x", F.coalesce(F.col("x"), F.array(*[F.lit(0.0) for _ in POLICY_FEATURES]))
@@ -179,6 +180,19 @@ def decision_history(spark: SparkSession, data_dir: str, limit: int = 20) -> Dat
     return reports.decision_history(read_table(spark, data_dir, "decision_log"), read_table(spark, data_dir, "reward_log"), limit)
 
 
+def customer_profiles(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, customers: list[str] | None = None) -> DataFrame:
+    """Scores, segments, activity and last decision of every customer, or of those asked for."""
+    return reports.customer_profiles(
+        read_table(spark, data_dir, "feature_store"),
+        read_table(spark, data_dir, "segment_membership"),
+        read_table(spark, data_dir, "customer_counters"),
+        read_table(spark, data_dir, "decision_log"),
+        read_table(spark, data_dir, "reward_log"),
+        as_of,
+        customers,
+    )
+
+
 def recent_decisions(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """Newest decisions overall."""
     return reports.recent_decisions(read_table(spark, data_dir, "decision_log"), limit)

@@ -25,6 +25,26 @@ def _policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bandit_policy")
 
 
+def current_policy(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    """The newest policy that a learning job stored before ``as_of``, else the given ``bandit_policy``."""
+    stored = store.read_if_any(spark, store.table_path(spark, data_dir, "bandit_policy"))
+    if stored is not None:
+        earlier = stored.filter(F.col("version_ms") < F.lit(to_epoch_ms(as_of)))
+        newest = earlier.agg(F.max("version_ms")).first()[0]
+        if newest is not None:
+            return earlier.filter(F.col("version_ms") == F.lit(newest)).select("arm", "arm_order", "weights", "alpha", "beta")
+    return _policy(spark, data_dir)
+
+
+def _logged_rewards(spark: SparkSession, data_dir: str, as_of_ms: int) -> DataFrame:
+    """The given reward log and the rows that earlier runs appended to the store."""
+    columns = ["decision_id", "arm_chosen", "reward", "created_at"]
+    log = read_table(spark, data_dir, "reward_log").select(*columns)
+    if (stored := store.read_if_any(spark, store.table_path(spark, data_dir, "reward_log"))) is not None:
+        log = log.unionByName(stored.filter(F.col("version_ms") < F.lit(as_of_ms)).select(*columns))
+    return log
+
+
 def arm_scores(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Linear score of every arm for every unexpired feature vector."""
     return bandit.arm_scores(_profiles(spark, data_dir, as_of), bandit.read_policy(_policy(spark, data_dir)))
@@ -43,8 +63,8 @@ def thompson_samples(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, see
 
 
 def decide_arms(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The chosen arm per profile with its linear score and draw."""
-    return bandit.decide(_profiles(spark, data_dir, as_of), bandit.read_policy(_policy(spark, data_dir)), seed)
+    """The chosen arm per profile with its linear score and draw, under the current policy."""
+    return bandit.decide(_profiles(spark, data_dir, as_of), bandit.read_policy(current_policy(spark, data_dir, as_of)), seed)
 
 
 def pending_decisions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
@@ -109,10 +129,7 @@ def close_rewards(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> Dat
     """
     as_of_ms = to_epoch_ms(as_of)
     path = store.table_path(spark, data_dir, "reward_log")
-    log = read_table(spark, data_dir, "reward_log").select("decision_id")
-    if (stored := store.read_if_any(spark, path)) is not None:
-        earlier = stored.filter(F.col("version_ms") < F.lit(as_of_ms)).select("decision_id")
-        log = log.unionByName(earlier)
+    log = _logged_rewards(spark, data_dir, as_of_ms)
     fresh = rewards.close_rewards(read_table(spark, data_dir, "decision_log"), log, events(spark, data_dir), as_of_ms)
     append_version(fresh, path, "created_at")
     return read_version(spark, path, as_of_ms, fresh)
@@ -127,7 +144,39 @@ def refit_policy(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> Data
         "arm", "arm_order", "weights"
     )
     new_policy = refit.join(posterior, "arm").select("arm", "arm_order", "weights", "alpha", "beta")
+    return _store_policy(spark, data_dir, new_policy, as_of)
+
+
+def _store_policy(spark: SparkSession, data_dir: str, policy: DataFrame, as_of) -> DataFrame:
+    """Store ``policy`` as the version of ``as_of`` and read it back."""
     path = store.table_path(spark, data_dir, "bandit_policy")
-    stamped = new_policy.withColumn("refit_at", ts_lit(to_epoch_ms(as_of)))
+    stamped = policy.withColumn("refit_at", ts_lit(to_epoch_ms(as_of)))
     append_version(stamped, path, "refit_at", partition_by_month=False)
     return read_version(spark, path, to_epoch_ms(as_of), stamped).select("arm", "arm_order", "weights", "alpha", "beta")
+
+
+def replay_policy(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+    """Per account, what logged decisions earned, and what those earned that the policy agrees with."""
+    log = read_table(spark, data_dir, "decision_log")
+    outcomes = rewards.attribute_rewards(log, events(spark, data_dir), as_of)
+    return bandit.replay_policy(log, outcomes, bandit.read_policy(_policy(spark, data_dir)))
+
+
+def learn_from_decisions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+    """One learning cycle: close open decisions, refit the policy on all outcomes, store it.
+
+    Only rewards that this run closes move the posteriors, as earlier ones are in
+    the policy already.  Rewards and policy are stored as the versions of
+    ``as_of``, from which decisions at later instants go on; a rerun gives the
+    same rows.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    policy = materialize(current_policy(spark, data_dir, as_of))
+    fresh = close_rewards(spark, data_dir, as_of)
+    log = _logged_rewards(spark, data_dir, as_of_ms).unionByName(fresh.select("decision_id", "arm_chosen", "reward", "created_at"))
+    samples = bandit.logged_samples(read_table(spark, data_dir, "decision_log"), log)
+    refit = bandit.refit_weights(policy, samples, as_of_ms).select("arm", "arm_order", "weights", F.col("rows_used").alias("samples"))
+    posterior = bandit.update_posteriors(policy, fresh).select("arm", "alpha", "beta")
+    learnt = materialize(refit.join(posterior, "arm").select("arm", "arm_order", "weights", "alpha", "beta", "samples"))
+    _store_policy(spark, data_dir, learnt.drop("samples"), as_of)
+    return learnt

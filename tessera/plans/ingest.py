@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import to_epoch_ms, ts_lit
 from tessera.functions.constants import EVENT_TYPES, SAMPLE_AS_OF
 from tessera.operators import accounts, counters, features, segments, validation
+from tessera.session import materialize
 from tessera.sources import store
-from tessera.sources.broker import decode_records
+from tessera.sources.broker import decode_records, encode_records, encoding_problem
 from tessera.sources.feature_store import export_features
 from tessera.sources.feature_store import load_features as load_feature_hashes
 from tessera.sources.tables import events, read_table, read_with_position, stream_table
@@ -141,6 +142,50 @@ def publish_events(spark: SparkSession, data_dir: str, sink: str = "files", kafk
     return spark.read.parquet(out)
 
 
+def encode_events(spark: SparkSession, data_dir: str, sink: str = "files", kafka_options: dict | None = None) -> DataFrame:
+    """Events as framed binary records of the event topic; those that do not fit its schema are quarantined.
+
+    ``sink="files"`` writes the records as a table, ``sink="kafka"`` to the broker
+    that ``kafka_options`` names (the Kafka package must be on the classpath).
+    """
+    rows = events(spark, data_dir)
+    unfit = rows.withColumn("reason", encoding_problem()).filter(F.col("reason").isNotNull())
+    unfit.write.mode("overwrite").parquet(store.table_path(spark, data_dir, "unencoded_events"))
+    records = encode_records(rows)
+    if sink == "kafka":
+        records.write.format("kafka").options(**(kafka_options or {})).save()
+        return records
+    out = store.table_path(spark, data_dir, "event_records")
+    records.write.mode("overwrite").parquet(out)
+    return spark.read.schema(records.schema).parquet(out)
+
+
+def rebuild_profiles(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
+    """Every customer's features and segments, rebuilt from the event log alone.
+
+    Window counters and the purchase history form one version of the counter
+    table, features are made from it and exported, their scores join the same
+    version, and the seven rules are evaluated over all of it.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    log = events(spark, data_dir)
+    rebuilt = materialize(counters.customer_counters(log, as_of_ms).unionByName(counters.history_counters(log, as_of_ms)))
+    vectors = features.customer_features(rebuilt, as_of_ms)
+    vectors = materialize(vectors)
+    _export(spark, data_dir, vectors, as_of_ms)
+    scores = features.score_writeback(vectors, as_of_ms).filter(F.col("metric_name") != "days_since_last_purchase")
+    version = rebuilt.unionByName(scores.select(*rebuilt.columns))
+    path = store.table_path(spark, data_dir, "customer_counters")
+    append_version(version, path, "computed_at")
+    verdicts = segments.evaluate_from_counters(read_version(spark, path, as_of_ms, version), as_of_ms)
+    verdicts = materialize(verdicts)
+    append_version(verdicts, store.table_path(spark, data_dir, "segment_membership"), "evaluated_at")
+    held = verdicts.groupBy("account_id", "customer_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("in_segment") == 1, F.col("segment_name")))).alias("segments")
+    )
+    return vectors.drop("updated_at").join(held, ["account_id", "customer_id"])
+
+
 def backfill_customer_counters(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """All customer counters at ``as_of``, appended as one version of the counter table."""
     as_of_ms = to_epoch_ms(as_of)

@@ -1,4 +1,4 @@
-"""Decode framed binary event records from the event topic.
+"""Encode and decode the framed binary event records of the event topic.
 
 A record value is a 5-byte frame (magic byte, 4-byte schema id) followed by one
 Avro binary-encoded event: ``event_id``, ``customer_id``, ``account_id`` (strings),
@@ -18,9 +18,12 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tessera.functions.constants import AVRO_EVENT_TYPE_SYMBOLS
 
@@ -162,3 +165,69 @@ def decode_records(messages: DataFrame) -> DataFrame:
     """
     raw = messages.select("partition", "offset", "topic", "value")
     return raw.mapInArrow(_decode_batches, DECODED_SCHEMA).withColumn("ts", F.timestamp_millis("timestamp"))
+
+
+# ---- encoding --------------------------------------------------------------------------
+
+EVENT_TOPIC = "customer-events"
+SCHEMA_ID = 17
+
+
+def _long_hex(value: Column, groups: int = 10) -> Column:
+    """Hex digits of a zig-zag varint: seven bits a byte, lowest first, the top bit set on all but the last."""
+    z = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
+    out = []
+    for i in range(groups):
+        rest = F.shiftrightunsigned(z, 7 * i)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
+        byte = rest.bitwiseAND(F.lit(127)) + F.when(more, 128).otherwise(0)
+        digits = F.lpad(F.hex(byte), 2, "0")
+        out.append(digits if i == 0 else F.when(rest != 0, digits).otherwise(F.lit("")))
+    return F.concat(*out)
+
+
+def _string_hex(text: Column) -> Column:
+    return F.concat(_long_hex(F.octet_length(text).cast("bigint"), groups=5), F.hex(F.encode(text, "UTF-8")))
+
+
+@F.pandas_udf(LongType())
+def _little_endian(amount: pd.Series) -> pd.Series:
+    """The bytes of each double from the lowest up, read as an integer."""
+    return pd.Series(amount.to_numpy(dtype=np.float64).view(np.int64).byteswap())
+
+
+def _optional_hex(value: Column, encoded: Column) -> Column:
+    return F.when(value.isNull(), F.lit("00")).otherwise(F.concat(F.lit("02"), encoded))
+
+
+def encoding_problem() -> Column:
+    """Why an event does not fit the topic's schema, or null when it does."""
+    reason = F.when(F.col("event_id").isNull(), "missing_event_id")
+    for name in ("customer_id", "account_id", "timestamp"):
+        reason = reason.when(F.col(name).isNull(), f"missing_{name}")
+    known = F.coalesce(F.col("event_type").isin(*AVRO_EVENT_TYPE_SYMBOLS), F.lit(False))
+    return reason.when(~known, "unknown_event_type")
+
+
+def encode_records(events: DataFrame) -> DataFrame:
+    """Records (topic, key, value) of events that fit the topic's schema, keyed by customer.
+
+    The record is put together as hex digits by built-in functions; only the bytes
+    of the amounts come from a vectorised function.
+    """
+    position = F.array_position(F.array(*[F.lit(t) for t in AVRO_EVENT_TYPE_SYMBOLS]), F.col("event_type")) - 1
+    props = {name: F.col(f"properties.{name}") for name in ("campaign_id", "product_id", "product_category", "email_subject")}
+    optional = {name: _optional_hex(value, _string_hex(value)) for name, value in props.items()}
+    record = F.concat(
+        F.lit(f"00{SCHEMA_ID:08X}"),
+        *[_string_hex(F.col(name)) for name in ("event_id", "customer_id", "account_id")],
+        _long_hex(position, groups=1),
+        _long_hex(F.col("timestamp")),
+        optional["campaign_id"],
+        optional["product_id"],
+        optional["product_category"],
+        _optional_hex(F.col("properties.amount"), F.lpad(F.hex("amount_bytes"), 16, "0")),
+        optional["email_subject"],
+    )
+    fitting = events.filter(encoding_problem().isNull()).withColumn("amount_bytes", _little_endian(F.col("properties.amount")))
+    return fitting.select(F.lit(EVENT_TOPIC).alias("topic"), F.encode("customer_id", "UTF-8").alias("key"), F.unhex(record).alias("value"))
