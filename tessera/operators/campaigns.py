@@ -227,37 +227,30 @@ def unnecessary_discounts(decisions: DataFrame, features: DataFrame) -> DataFram
     )
 
 
-def default_policy() -> Column:
-    """Policy label of a decision: ``campaign`` when made for a campaign, else ``baseline``."""
-    return F.when(F.col("campaign_id").isNotNull(), F.lit("campaign")).otherwise(F.lit("baseline"))
-
-
 def compare_policies(
     decisions: DataFrame,
+    assignments: DataFrame,
     rewards: DataFrame,
     events: DataFrame,
     as_of,
-    policy: Column | None = None,
-    baseline: str = "baseline",
+    baseline: str,
     discount_cost: float = 1.0,
 ) -> DataFrame:
     """Per policy, over observed outcomes: conversions, revenue, discount cost and lift.
 
-    Each distinct decision is labelled by ``policy`` (default: campaign vs
-    baseline).  A conversion is a logged reward of 1.0; revenue is the purchase
-    amount in the decision's 72-hour window; every discount send costs
-    ``discount_cost``.  Lifts compare conversion rate and revenue per decision
-    with the ``baseline`` policy, with the baseline floored at 0.01.
+    ``assignments`` (decision_id, policy) tells which policy made a decision; only
+    decisions with a policy and a logged reward count, each once.  A conversion is
+    a newest reward of 1.0; revenue is the purchase amount in the decision's 72-hour
+    window; every discount send costs ``discount_cost``.  Lifts compare conversion
+    rate and revenue per decision with the ``baseline`` policy, floored at 0.01.
     """
     from tessera.operators.rewards import window_revenue
 
-    labelled = materialize(
-        decisions.select("decision_id", "campaign_id", *PROFILE, "arm_chosen", "created_at")
-        .distinct()
-        .withColumn("policy", policy if policy is not None else default_policy())
-    )
+    made = decisions.select("decision_id", *PROFILE, "arm_chosen", "created_at").distinct()
+    labelled = made.join(assignments.select("decision_id", "policy").distinct(), "decision_id")
+    labelled = materialize(labelled.join(latest_rewards(rewards), "decision_id"))
     revenue = window_revenue(labelled, events, as_of)
-    per_decision = labelled.join(latest_rewards(rewards), "decision_id", "left").join(revenue, "decision_id", "left")
+    per_decision = labelled.join(revenue, "decision_id", "left")
     stats = per_decision.groupBy("policy").agg(
         F.count(F.lit(1)).alias("decisions"),
         F.count_if(F.col("reward") == 1.0).alias("conversions"),

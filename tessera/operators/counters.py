@@ -24,14 +24,14 @@ from tessera.operators.validation import counted_events
 
 PROFILE = ("account_id", "customer_id")
 
-# Money is summed exactly as whole units of 1e-5 in 64-bit integers: cheaper than
-# wide decimals and independent of summation order.
+# Money is summed exactly as whole units of 1e-5, so sums do not depend on the order
+# of the rows.  Single amounts may reach 1e23; what is no such number counts as missing.
 AMOUNT_SCALE = 100_000
 
 
 def amount_units(amount: Column) -> Column:
     """An amount as a whole number of 1e-5 units."""
-    return F.round(amount * F.lit(float(AMOUNT_SCALE))).cast("bigint")
+    return F.round(amount * F.lit(float(AMOUNT_SCALE))).try_cast("decimal(28,0)")
 
 
 def from_units(units: Column) -> Column:
@@ -361,6 +361,7 @@ def segment_inputs(events: DataFrame, as_of, metrics) -> DataFrame:
         F.max(F.when(is_purchase, F.col("timestamp"))).alias("last_purchase_ms"),
         F.count_if(is_purchase).alias("total_purchases"),
         F.count_if(is_purchase & (F.col("properties.campaign_id") != "")).alias("purchases_with_campaign_id"),
+        F.coalesce(from_units(F.sum(_purchase_amount())), F.lit(0.0)).alias("total_spend"),
     )
     days = F.floor((F.lit(as_of_ms) - F.col("last_purchase_ms")) / F.lit(DAY_MS))
     return agg.withColumn(

@@ -12,7 +12,7 @@ from tessera.operators.features import all_profiles
 from tessera.plans.decisions import current_policy
 from tessera.sources import store
 from tessera.sources.feature_store import load_features, policy_inputs
-from tessera.sources.tables import read_table
+from tessera.sources.tables import events, read_table
 from tessera.sources.versioned import append_version, read_version
 
 DEFAULT_SEED = 42
@@ -75,12 +75,15 @@ def campaign_outcomes(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
     return campaigns.campaign_outcomes(_actions(spark, data_dir, as_of), read_table(spark, data_dir, "reward_log"))
 
 
-def compare_policies(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
-    """Campaign decisions against non-campaign decisions: conversions, revenue, discount cost, lift."""
-    from tessera.sources.tables import events
-
+def compare_policies(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, baseline: str = "uniform_discount") -> DataFrame:
+    """Each policy against the one that always gives a discount: conversions, revenue, discount cost, lift."""
     return campaigns.compare_policies(
-        read_table(spark, data_dir, "decision_log"), read_table(spark, data_dir, "reward_log"), events(spark, data_dir), as_of
+        read_table(spark, data_dir, "decision_log"),
+        read_table(spark, data_dir, "policy_assignments"),
+        read_table(spark, data_dir, "reward_log"),
+        events(spark, data_dir),
+        as_of,
+        baseline,
     )
 
 

@@ -214,14 +214,13 @@ def segment_counts_from_events(spark: SparkSession, data_dir: str, as_of=SAMPLE_
 
     One aggregate per profile yields the windowed counts the rules read and the
     purchase history (recency, discount sensitivity); the seven rules are then
-    one projection and the sizes one small aggregate, largest first.  Scores
-    that only a feature job writes back (the value tier) are absent here, so
-    ``vip_lapsed`` is empty unless the counter table carries them.
+    one projection and the sizes one small aggregate, largest first.  The value
+    tier is that of a customer's whole spend, as lapsed ones have none of late.
     """
     needed = [m for m in features.WIDE_METRICS if m not in ("clv_tier", "days_since_last_purchase", "discount_sensitivity")]
     wide = counters.segment_inputs(events(spark, data_dir), as_of, needed).withColumn(
         "discount_sensitivity",
         features.discount_sensitivity_col(F.col("purchases_with_campaign_id"), F.col("total_purchases")),
-    ).withColumn("clv_tier", F.lit(None).cast("double"))
+    ).withColumn("clv_tier", features.clv_tier_code(features.clv_tier_col(F.lit(1), F.col("total_spend"))))
     verdicts = segments.evaluate_segments(wide, as_of)
     return segments.segment_sizes(verdicts).orderBy(F.col("members").desc(), "segment_name")

@@ -12,6 +12,7 @@ WITH e AS (
     count(*) FILTER (WHERE event_type = 'purchase_made' AND age <= 604800000) AS purchase_made_7d,
     count(*) FILTER (WHERE event_type = 'purchase_made' AND age <= 2592000000) AS purchase_made_30d,
     count(*) FILTER (WHERE event_type = 'cart_abandoned' AND age <= 259200000) AS cart_abandoned_3d,
+    sum(CAST(properties.amount AS DECIMAL(28, 5))) FILTER (WHERE event_type = 'purchase_made') AS total_spend,
     max("timestamp") FILTER (WHERE event_type = 'purchase_made') AS last_purchase,
     count(*) FILTER (WHERE event_type = 'purchase_made') AS total_purchases,
     count(*) FILTER (WHERE event_type = 'purchase_made' AND properties.campaign_id <> '') AS with_campaign
@@ -28,7 +29,6 @@ WITH e AS (
   UNION ALL SELECT 'active_browsers', count(*) FILTER (WHERE page_viewed_7d >= 5) FROM w
   UNION ALL SELECT 'cart_abandoners', count(*) FILTER (WHERE cart_abandoned_3d >= 1) FROM w
   UNION ALL SELECT 'discount_sensitive', count(*) FILTER (WHERE discount_sensitivity >= 0.6) FROM w
-  -- The value tier is not derived from events, so no profile is a lapsed VIP here.
-  UNION ALL SELECT 'vip_lapsed', 0
+  UNION ALL SELECT 'vip_lapsed', count(*) FILTER (WHERE total_spend > 2000 AND days_since_last_purchase > 60) FROM w
 )
 SELECT segment_name, CAST(members AS BIGINT) AS members FROM v ORDER BY members DESC, segment_name

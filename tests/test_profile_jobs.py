@@ -8,7 +8,7 @@ from datetime import timedelta
 from rows import AS_OF, AS_OF_MS, DAY, HOUR, counters_df, event, events_df
 
 from tessera.functions.constants import POLICY_FEATURES
-from tessera.operators import bandit, reports
+from tessera.operators import bandit, campaigns, counters, reports
 from tessera.plans import decisions, ingest
 from tessera.sources import store
 from tessera.sources.broker import decode_event, encode_records
@@ -116,3 +116,26 @@ def test_profile_page_joins_all_tables(spark):
     y = got["c", "y"]
     assert (y["clv_tier"], y["segments"], y["total_events_30d"], y["decisions"], y["last_arm"]) == (None, [], None, 0, None)
     assert [tuple(r) for r in reports.customer_profiles(*tables, customers=["y"]).collect()] == [tuple(y)]
+
+
+def test_policies_are_compared_on_observed_decisions(spark):
+    made = AS_OF - timedelta(days=5)
+    arms = {1: "email_10pct_discount", 2: "email_10pct_discount", 3: "no_send", 4: "no_send", 5: "no_send", 6: "no_send"}
+    log = spark.createDataFrame([(i, None, "a", f"c{i}", arms[i], "{}", made) for i in (1, 1, 2, 3, 4, 5, 6)], DECISION)
+    labels = [(1, "old"), (2, "old"), (3, "new"), (3, "new"), (4, "new"), (5, "new")]  # 6 has no policy
+    rewards = [(i, "a", f"c{i}", arms[i], r, AS_OF) for i, r in ((1, 1.0), (2, 0.0), (3, 1.0), (4, 1.0), (6, 1.0))]  # 5 has no outcome
+    bought = [event("purchase_made", 4 * DAY, f"c{i}", "a", amount=a) for i, a in ((1, 10.0), (3, 25.5), (4, 4.5), (5, 99.0))]
+    got = campaigns.compare_policies(
+        log, spark.createDataFrame(labels, "decision_id long, policy string"), spark.createDataFrame(rewards, REWARD), events_df(spark, bought), AS_OF, "old"
+    )
+    rows = {r["policy"]: r for r in got.collect()}
+    old, new = rows["old"], rows["new"]
+    assert (old["decisions"], old["conversions"], old["revenue"], old["discount_cost"], old["conversion_lift"]) == (2, 1, 10.0, 2.0, 0.0)
+    assert (new["decisions"], new["conversions"], new["revenue"], new["discount_sends"]) == (2, 2, 30.0, 0)
+    assert (new["conversion_lift"], new["revenue_lift"]) == (1.0, 2.0)
+
+
+def test_huge_and_undefined_amounts(spark):
+    rows = [event("purchase_made", HOUR, amount=a) for a in (1e14, 2e14, 0.5, float("nan"))]
+    got = {r["metric_name"]: r["metric_value"] for r in counters.customer_counters(events_df(spark, rows), AS_OF).collect()}
+    assert got["purchase_amount_7d"] == 3e14 + 0.5 and got["purchase_made_7d"] == 4.0
