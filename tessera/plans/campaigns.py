@@ -10,6 +10,7 @@ from tessera.functions.constants import POLICY_FEATURES, SAMPLE_AS_OF
 from tessera.operators import bandit, campaigns, reports
 from tessera.operators.features import all_profiles
 from tessera.plans.decisions import current_policy
+from tessera.session import materialize
 from tessera.sources import store
 from tessera.sources.feature_store import load_features, policy_inputs
 from tessera.sources.tables import events, read_table
@@ -63,8 +64,8 @@ def schedule_actions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
 
 
 def campaign_summary(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
-    """Targeted, scheduled, excluded and per-arm counts per campaign."""
-    audience = _audience(spark, data_dir, as_of)
+    """Targeted, scheduled, excluded and per-arm counts per campaign, from one pass over the audience."""
+    audience = materialize(_audience(spark, data_dir, as_of))
     return campaigns.campaign_summary(
         read_table(spark, data_dir, "campaigns"), audience, _actions(spark, data_dir, as_of, audience)
     )
