@@ -5,11 +5,17 @@ each tag in it.  An article is a run of dense blocks, so the element whose
 children's densities have the largest sum is its core.  The smallest density on
 the way from there up to the body is the threshold: the selection grows to each
 parent that has another child at least that dense.
+
+Elements named as menus, adverts and the like are dropped first, but a name such
+as ``has-sidebar`` may also stand on the article's own wrapper.  So a name marks
+nothing if its elements hold most of the page's text and either the article's
+heading or name as well, or hardly any text stands beside them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,6 +30,10 @@ MARKED = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted recommended related replies "
     "reply search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Marked words of notices, which may be all the text of a page without an article.
+NOTICES = frozenset("consent cookie cookies gdpr".split())
+#: Words in class or id that name the article itself.
+ARTICLE = frozenset("article content entry main post story".split())
 #: Elements that stand on their own; all others run on in the text around them.
 BLOCKS = frozenset(
     "html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr caption address details summary hr fieldset".split()
@@ -33,16 +43,25 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"select"})}
 
 
+def _words(name: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", name))
+
+
 class Node:
-    """A block element: its parts (texts and blocks), characters, characters in links, and tags."""
+    """A block or marked element: its parts (texts and elements), characters, characters in links, and tags.
 
-    __slots__ = ("chars", "kept", "linked", "parent", "parts", "tag", "tags")
+    ``marks`` are its names with a marked word; ``named`` tells that another of its names is the article's.
+    """
+
+    __slots__ = ("chars", "kept", "linked", "marks", "named", "parent", "parts", "tag", "tags")
 
     def __init__(self, tag: str, parent: Node | None, kept: bool):
         self.tag, self.parent, self.kept = tag, parent, kept
         self.parts: list[str | Node] = []
         self.chars = self.linked = 0
         self.tags = 1
+        self.marks: frozenset[str] = frozenset()
+        self.named = False
 
     def density(self) -> float:
         return max(0, self.chars - self.linked) / self.tags
@@ -74,15 +93,19 @@ class _Page(HTMLParser):
         if tag in ("td", "th"):
             self.node.parts.append(" ")
         self.open.append((tag, self.node, self.keep))
-        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
+        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v).split()
         page_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         outer = tag in ("html", "body", "main", "article")
-        self.keep = self.keep and not (tag in SKIPPED or page_header or hidden or (not outer and MARKED.intersection(re.split(r"[^a-z]+", names))))
+        self.keep = self.keep and not (tag in SKIPPED or page_header or hidden)
+        marks = frozenset() if outer else frozenset(n for n in names if MARKED & _words(n))
         self.links += tag == "a"
         self.node.tags += 1
-        if tag in BLOCKS:
+        if tag in BLOCKS or marks:
             child = Node(tag, self.node, self.keep)
+            if marks:
+                child.marks = marks
+                child.named = any(ARTICLE & _words(n) for n in names if n not in marks)
             self.node.parts.append(child)
             self.node = child
 
@@ -110,6 +133,38 @@ class _Page(HTMLParser):
                 return
 
 
+def _drop_marked(blocks: list[Node]) -> None:
+    """Drop the elements with a mark, unless it is a name of the layout that wraps the article."""
+    size = {id(node): node.chars - node.linked for node in blocks}
+    headed = {id(node) for node in blocks if node.tag in ("h1", "main")}
+    for node in reversed(blocks):
+        if node.parent:
+            size[id(node.parent)] += size[id(node)]
+            if id(node) in headed:
+                headed.add(id(node.parent))
+    total, beside = size[id(blocks[0])], 0
+    within: dict[int, frozenset[str]] = {}  # the marks of each element and of those around it
+    held, wrapping = Counter(), set()
+    for node in blocks:
+        around = within[id(node.parent)] if node.parent else frozenset()
+        within[id(node)] = around | node.marks if node.marks - around else around
+        beside += 0 if within[id(node)] else node.chars - node.linked
+        for name in node.marks - around:
+            held[name] += size[id(node)]
+        if node.named or id(node) in headed:
+            wrapping |= node.marks
+    alone = beside * 4 < total
+    held = {name: n for name, n in held.items() if name in wrapping or (alone and not NOTICES & _words(name))}
+    layout = sorted((name for name, n in held.items() if n * 2 > total), key=len, reverse=True)
+
+    def own(name: str) -> str:
+        """The name without that of the layout which it adds to, as in ``widget-heading``."""
+        return next((name[len(x) :] for x in layout if name.startswith(x) and not name[len(x) :][:1].isalpha()), name)
+
+    for node in blocks:
+        node.kept = not any(MARKED & _words(own(name)) for name in node.marks)
+
+
 def _blocks_of(root: Node) -> list[Node]:
     """All kept blocks, parents first."""
     found, todo = [], [root]
@@ -128,6 +183,9 @@ def _lines(root: Node) -> list[str]:
         if isinstance(part, str):
             run.append(part)
             continue
+        if part is not None and part.tag not in BLOCKS:
+            todo += reversed(part.parts) if part.kept else ()
+            continue
         lines.append("".join(run))
         run = []
         if part is not None and part.kept:
@@ -141,6 +199,9 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     blocks = _blocks_of(page.root)
+    if any(node.marks for node in blocks):
+        _drop_marked(blocks)
+        blocks = _blocks_of(page.root)
     for node in reversed(blocks):
         if node.parent:
             node.parent.chars += node.chars

@@ -26,6 +26,30 @@ def test_article_without_what_stands_around_it(article, text):
     assert main_text(AROUND % article) == text
 
 
+LONG = "<h2>Head</h2><p>A first paragraph that tells at some length what happened on that day in town.</p><p>And a second one, about as long as the first, that tells what people there made of it.</p>"
+TEXT = "Head\nA first paragraph that tells at some length what happened on that day in town.\nAnd a second one, about as long as the first, that tells what people there made of it."
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        f"<div class='content has-sidebar'>{LONG}<div class='sidebar'><p>Other stories.</p></div></div>",
+        f"<article><div class='has-sidebar'>{LONG}</div></article>",
+        f"<div class='post comments-open'>{LONG}</div>",
+        f"<span class='widget'>{LONG}</span>",
+        "<div class='page'>" + "".join(f"<div class='x-widget x-widget-{'heading' if 'h2' in part else 'text'}'>{part}</div>" for part in LONG.replace("><", ">|<").split("|")) + "<div class='x-widget x-widget-share'>Tell friends</div></div>",
+    ],
+)
+def test_wrappers_named_like_what_stands_around_keep_the_article(article):
+    assert main_text(AROUND % article) == TEXT
+
+
+def test_comments_notices_and_adverts_longer_than_the_article_are_dropped():
+    assert main_text(f"<div class='ad'>{LONG}</div><article><h1>A short report</h1><p>It tells in one line that nothing at all has happened here today.</p></article>").startswith("A short report\nIt tells")
+    more = "<div id='comments'>" + "<p>A long comment on it all, by a reader with much time.</p>" * 30 + "</div><div class='cookie-notice'>" + "<p>We keep cookies.</p>" * 200 + "</div>"
+    assert main_text(AROUND % f"<article>{LONG * 3}</article>{more}") == "\n".join([TEXT] * 3)
+
+
 def test_broken_empty_and_deep_pages(spark):
     pages = [None, "", "no tags at all", "</p></div><p>a", "<div>" * 3000 + "deep", "<p>x</p", "&#xZZ; <<>>"]
     rows = spark.createDataFrame([(i, h, "t") for i, h in enumerate(pages)], "page_id long, html string, text string")
