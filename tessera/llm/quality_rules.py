@@ -1,9 +1,13 @@
 """Quality filtering by rules that vote, weighed by how reliable they turn out to be.
 
 Each rule looks at one property of a text and votes *good* or *bad*, or abstains.
-No single vote rejects a text.  Expectation-maximisation over all texts estimates
-how often each rule votes so on good and on bad texts, without labels, and the
-votes then give each text a posterior probability of being good.
+Expectation-maximisation over all texts estimates how often each rule votes so on
+good and on bad texts, without labels, and the votes then give each text a
+posterior probability of being good.
+
+A rare vote against a text all but rejects it, even alone.  A rule that is alone in
+voting against many texts has met a kind of text, such as code, rather than junk:
+how often it is wrong is then estimated freely, and its vote alone rejects nothing.
 
 Everything runs in DataFrame functions.  Only the number of texts with each
 combination of votes reaches the driver, at most ``3 ** len(RULES)`` rows.
@@ -12,6 +16,7 @@ combination of votes reaches the driver, at most ``3 ** len(RULES)`` rows.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -41,6 +46,8 @@ class Rule:
 #: Shares of words or letters; texts without words get null values, and no vote.
 RULES = (
     Rule("symbols", "n_symbols / nullif(n_words, 0)", 0.10, 0.30),
+    Rule("symbol_runs", "n_symbol_runs / nullif(n_words, 0)", 0.01, 0.10),
+    Rule("no_letters", "n_letterless / nullif(n_words, 0)", 0.20, 0.40),
     Rule("exclamations", "n_exclamations / nullif(n_words, 0)", 0.10, 0.30),
     Rule("capitals", "n_capitals / nullif(word_chars, 0)", 0.15, 0.40),
     Rule("repeated_runs", "n_repeat_words / nullif(n_words, 0)", 0.10, 0.20),
@@ -49,10 +56,11 @@ RULES = (
     Rule("word_length", "abs(word_chars / nullif(n_words, 0) - 6)", 2.5, 5.0),
 )
 
-#: The most good texts that a rule may vote against, as a share.  Rules are set to be
-#: sure of a bad vote; without this, texts that fail one rule alone would pass as a
-#: common kind of good text.
+#: The most good texts that a rule may vote against, as a share, while it is alone in
+#: voting against at most ``COMMON`` of all texts.  Rules are set to be sure of a bad
+#: vote; without this, rare texts that fail one rule alone would pass as good ones.
 FALSE_ALARMS = 0.002
+COMMON = 0.05
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -95,17 +103,18 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Counts of words, characters, symbols and repeats of each whole text; all 0 for a null text."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     only = lambda others: F.length(F.regexp_replace("text", others, ""))
-    of_words = lambda w: F.struct(F.length(F.array_join(w, "")).alias("word_chars"), F.size(w).alias("n_words"), F.size(F.array_distinct(w)).alias("n_distinct"), _repeated_words(w).alias("n_repeat_words"))
+    of_words = lambda w: F.struct(F.length(F.array_join(w, "")).alias("word_chars"), F.size(w).alias("n_words"), F.size(F.array_distinct(w)).alias("n_distinct"), _repeated_words(w).alias("n_repeat_words"), F.size(F.filter(w, lambda x: ~x.rlike(r"[\p{L}\p{N}]"))).alias("n_letterless"))
     of_lines = lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))
     measured = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).select(
         "doc_id",
         _let(F.array_remove(F.split("text", f"{_SPACE}+"), ""), of_words).alias("w"),
         _let(F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)), of_lines).alias("l"),
         only(f"[^{SYMBOLS}]+").alias("n_symbols"),
+        F.regexp_count("text", F.lit(rf"([{SYMBOLS}])\1\1")).alias("n_symbol_runs"),
         only("[^!]+").alias("n_exclamations"),
         only(r"\P{Lu}+").alias("n_capitals"),
     )
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct", "n_lines", "n_exclamations", "n_capitals")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct", "n_lines", "n_exclamations", "n_capitals", "n_symbol_runs", "n_letterless")
     flat = measured.select("*", "w.*", "l.*")
     return flat.select("doc_id", *[F.col(c).cast("long") for c in names])
 
@@ -114,12 +123,18 @@ def rule_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100)
     """(prior log-odds, log-likelihood ratios of each rule's votes) of good against bad texts.
 
     ``patterns``: combinations of votes with the number of texts that have each.
-    The first guess calls texts good that no rule votes against.
+    The first guess calls texts good that no rule votes against, leaving out rules
+    that are alone against more than ``COMMON`` of all texts.
     """
     total = sum(n for _, n in patterns)
     if not total:
         return 0.0, []
-    good = [0.99 if min(votes) >= 0 else 0.01 for votes, _ in patterns]
+    alone = Counter()
+    for votes, n in patterns:
+        if votes.count(-1) == 1:
+            alone[votes.index(-1)] += n
+    unsure = {rule for rule, n in alone.items() if n > COMMON * total}
+    good = [0.01 if any(v < 0 and rule not in unsure for rule, v in enumerate(votes)) else 0.99 for votes, _ in patterns]
     for _ in range(rounds):
         share = (sum(g * n for g, (_, n) in zip(good, patterns, strict=True)) + 1) / (total + 2)
         prior, ratios = math.log(share / (1 - share)), []
@@ -128,7 +143,8 @@ def rule_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100)
             for side in (good, [1 - g for g in good]):
                 cast = [(v[rule], p * n) for p, (v, n) in zip(side, patterns, strict=True) if v[rule]]
                 blamed.append((sum(w for v, w in cast if v < 0) + 0.5) / (sum(w for _, w in cast) + 1))
-            blamed[0] = min(blamed[0], FALSE_ALARMS)
+            if rule not in unsure:
+                blamed[0] = min(blamed[0], FALSE_ALARMS)
             ratios.append({-1: math.log(blamed[0] / blamed[1]), 1: math.log((1 - blamed[0]) / max(1 - blamed[1], 1e-9))})
         odds = [prior + sum(r[v] for r, v in zip(ratios, votes, strict=True) if v) for votes, _ in patterns]
         good = [1 / (1 + math.exp(-max(-700.0, min(700.0, o)))) for o in odds]

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tessera.llm.quality_rules import RULES, judge_quality, rule_weights, text_measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -40,6 +42,22 @@ def test_texts_that_fail_one_rule_are_told_from_good_ones():
     assert odds((-1, *fine[1:])) < 0 and odds((1, -1, -1, *fine[3:])) < 0
 
 
+@pytest.mark.parametrize("rule", range(len(RULES)))
+def test_a_common_kind_of_text_is_kept_though_one_rule_is_against_it(rule):
+    votes = lambda *against: tuple(-1 if i in against else 1 for i in range(len(RULES)))
+    others = [i for i in range(len(RULES)) if i != rule]
+    junk = [votes(*others[:2]), votes(*others[2:4])]
+    prior, ratios = rule_weights([(votes(), 6300), (votes(rule), 3000), *[(v, 350) for v in junk]])
+    odds = lambda votes: prior + sum(r[v] for r, v in zip(ratios, votes, strict=True) if v)
+    assert odds(votes()) > 0 and odds(votes(rule)) > 0
+    assert max(map(odds, junk)) < 0
+
+
+def test_counts_of_symbol_runs_and_of_words_without_letters(spark):
+    docs = spark.createDataFrame([(1, "a$$$ b### c%% | - é 7 &&&&&&"), (2, None)], "doc_id long, text string")
+    assert [(r.n_symbol_runs, r.n_letterless) for r in text_measures(docs).orderBy("doc_id").collect()] == [(4, 3), (0, 0)]
+
+
 def test_empty_table_and_texts_without_words(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (None, "")], "doc_id long, text string")
     assert [0 < r.quality < 1 for r in judge_quality(docs).collect()] == [True] * 3
