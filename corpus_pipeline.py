@@ -24,9 +24,12 @@ from tessera.session import checkpoint_dir, materialize
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if no trusted text is there to learn from."""
     trusted = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    scored = score_quality(docs, fit_quality_model(docs, trusted))
+    model = fit_quality_model(docs, trusted)
+    if model is None:
+        return docs
+    scored = score_quality(docs, model)
     return scored.where("score >= 0.7").select("document.*")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_good_texts, run
 
 
 def test_stages_keep_columns_and_take_effect(spark, data_root, tmp_path):
@@ -18,3 +18,9 @@ def test_stages_keep_columns_and_take_effect(spark, data_root, tmp_path):
         sizes.append(docs.select("doc_id").distinct().count())
     assert sizes == sorted(sizes, reverse=True) and sizes[0] > sizes[-2] > 0
     assert run(spark, folder).select("doc_id").distinct().count() == sizes[-1]
+
+
+def test_all_documents_stay_without_trusted_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a clean text"), (2, None)], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert sorted(r.doc_id for r in keep_good_texts(spark, docs, str(tmp_path)).collect()) == [1, 2]
