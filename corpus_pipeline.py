@@ -23,6 +23,24 @@ from tessera.operators.sizing import broadcast_if_small
 from tessera.session import checkpoint_dir, materialize
 
 
+#: Column that tells rows apart inside a stage.
+ROW = "_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row in ``ROW``, in the order of the ids, null ids last.
+
+    The id itself is the key unless ids are null or repeated; then the numbered rows
+    are saved, so that every later use sees the same keys.
+    """
+    odd = F.col("doc_id").isNull() | (F.col("count") > 1)
+    if not docs.groupBy("doc_id").count().agg(F.max(odd)).first()[0]:
+        return docs.withColumn(ROW, F.col("doc_id"))
+    place = docs.withColumn(ROW, F.monotonically_increasing_id())
+    number = F.nullif(F.monotonically_increasing_id(), F.lit(-1))  # never null, but of a nullable type like all columns of a file
+    return materialize(place.orderBy(F.col("doc_id").asc_nulls_last(), ROW).withColumn(ROW, number))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; all of them if no trusted text is there to learn from."""
     trusted = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
@@ -35,20 +53,24 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    groups = materialize(similar_documents(docs))
-    others = groups.where("component < id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    groups = materialize(similar_documents(rows, ROW))
+    others = groups.where("component < id").select(F.col("id").alias(ROW)).distinct()
+    return rows.join(broadcast_if_small(others), ROW, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those with nothing left go."""
-    return remove_repeats(docs).where("n_removed = 0 or n_removed < n_words").select("document.*")
+    kept = remove_repeats(with_row_keys(docs), ROW).where("n_removed = 0 or n_removed < n_words")
+    return kept.select("document.*").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = materialize(find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    found = find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col=ROW)
+    leaks = materialize(found.select(F.col("doc_id").alias(ROW)).distinct())
+    return rows.join(broadcast_if_small(leaks), ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
