@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.llm.contamination import find_leaks
 from tessera.llm.html_text import extract_text
 from tessera.llm.language_model import score_fluency
+from tessera.llm.line_repeats import remove_repeated_lines
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_model import fit_quality_model, score_quality
 from tessera.llm.quality_rules import judge_quality
@@ -39,6 +40,12 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(docs).select("document.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its lines, how many of them an earlier document already has, and a digest of the rest."""
+    found = remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "n_lines", "n_dropped", F.sha2("document.text", 256).alias("kept_sha256"))
+
+
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of five-word shingles and the first document of its group of near copies."""
     found = similar_documents(_table(spark, data_dir, "documents"))
