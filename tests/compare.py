@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -16,11 +17,11 @@ TABLES = (
 )
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` over the tables of ``data_dir`` registered as views."""
+def duckdb_rows(data_dir: str, sql: str, extra: Iterable[str] = ()) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the tables of ``data_dir``, and ``extra`` ones, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in (*TABLES, *extra):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
