@@ -22,6 +22,7 @@ from tessera.llm.repeats import remove_repeats
 from tessera.llm.sharding import interleaved_shards
 from tessera.llm.similar import similar_documents
 from tessera.llm.token_counts import count_tokens
+from tessera.llm.whitening import fit_whitening, whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +102,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the place and the similarity."""
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and each of the eight leading components: its whitened value, for search by plain distance."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = whiten(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(v) for v in model.explained]).cast("array<double>")
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
