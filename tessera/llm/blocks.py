@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.memory import releasing
+
 REQUEST = "bucket int, block int, keys binary, vals binary"
 ANSWER = "block int, bucket int, vals binary"
 _REQUEST = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("vals", pa.binary())])
@@ -100,6 +102,7 @@ def combine(requests: DataFrame, dtype, how: Callable, answer_dtype=None) -> Dat
     key begins; it returns one value per key.
     """
 
+    @releasing
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in table["keys"].to_pylist()]
         values = np.concatenate([unpack(x, dtype) for x in table["vals"].to_pylist()])

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.memory import in_parts
 from tessera.llm.words import window_hashes, window_starts, words_of
 
 #: Bits in which fingerprints may differ.  At a similarity of 0.75 about 11 do, give or take 3.
@@ -112,7 +113,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: floa
 
 def _search(data: bytes, size: int, least: float):
     def search(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             words, ids, best = words_of(batch["text"]), batch["id"].to_pylist(), {}
             hashes, doc = words.hashes(lower=True), words.doc_of_word()
             for index in _indexes_from(data, size):

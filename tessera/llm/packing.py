@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.memory import in_parts, releasing
 from tessera.llm.word_memo import WordMemo, gather
 from tessera.llm.words import words_of
 from tessera.session import materialize
@@ -35,7 +36,6 @@ def _memo(tokenizer_path: str) -> WordMemo:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     return WordMemo(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], limit=1_000_000)
 
 
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
     def pieces(batches):
         memo = _memo(tokenizer_path)
-        for batch in batches:
+        for batch in in_parts(batches):
             words = words_of(batch["text"])
             slots = memo.slots_of(words)
             size = memo.offsets[slots + 1] - memo.offsets[slots]
@@ -106,6 +106,7 @@ def pack(pieces: DataFrame, max_tokens: int, max_documents: int | None = None, m
     capacity = (max_tokens, max_documents or max_tokens, max_attention or max_tokens**2)
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
+    @releasing
     def place(key, table):
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")])
         length = table["length"].to_numpy()
@@ -118,7 +119,8 @@ def pack(pieces: DataFrame, max_tokens: int, max_documents: int | None = None, m
         table = table.drop_columns("pack")
         return table.append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins)).append_column("offset", pa.array(offset))
 
-    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    # The row's number spreads equal rows; ``pieces`` must be saved, so that it stays the same.
+    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("pack").applyInArrow(place, f"{PIECES}, sequence_id long, offset long")
 
 

@@ -20,12 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.memory import release, text_parts
 from tessera.llm.words import Words, window_hashes, window_starts, words_of
 
 _CLASSES = [range(65, 91), range(97, 123), range(48, 58), range(128, 256), b"!", b"?", b".", b",", b"|", b"#*$%&<>", b"@/\\_=+~^", b"\n", b"'\"-:;()[]{}`"]
 MEASURES = len(_CLASSES) + 6
-#: Text measured at a time; working arrays take some fifty times as much.
-PART_BYTES = 1 << 20
 
 
 def _repeats(doc: np.ndarray, keys: np.ndarray, docs: int) -> np.ndarray:
@@ -37,9 +36,7 @@ def _repeats(doc: np.ndarray, keys: np.ndarray, docs: int) -> np.ndarray:
 
 def measures(texts: pa.Array) -> np.ndarray:
     """A row of measures for each text, from all of it; a part of the texts at a time bounds the memory."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), len(texts)]
-    return np.concatenate([_measures(texts.slice(lo, hi - lo)) for lo, hi in zip(cuts[:-1], cuts[1:], strict=True)])
+    return np.concatenate([_measures(texts.slice(at, rows)) for at, rows in text_parts(texts)])
 
 
 def _measures(texts: pa.Array) -> np.ndarray:
@@ -156,10 +153,15 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
     A null text is scored as an empty one.  Without a model every score is 0.5.
     """
 
-    def score(batches):
-        for batch in batches:
-            found = model.score(measures(batch["text"])) if model else np.full(batch.num_rows, 0.5)
-            yield pa.record_batch([batch["document"], pa.array(found.astype(np.float64))], names=["document", "score"])
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    if model is None:
+        return docs.select(document, F.lit(0.5).alias("score"))
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(score, f"document {rows.schema['document'].dataType.simpleString()}, score double")
+    def score(texts: pa.Array) -> pa.Array:
+        try:
+            return pa.array(model.score(measures(texts)).astype(np.float64))
+        finally:
+            release()
+
+    # Only the text goes to Python and only the score comes back.
+    return docs.select(document, F.arrow_udf(score, "double")(F.col(f"`{text_col}`").cast("string")).alias("score"))

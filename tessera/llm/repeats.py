@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import blocks as B
+from tessera.llm.memory import releasing
 from tessera.llm.words import Words, window_hashes, window_starts, words_of
 
 #: Perfect difference sets: every residue of the period is a difference of two members.
@@ -117,14 +118,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     blocks, n = B.in_blocks(docs, id_col, text_col, block_bytes)
 
+    @releasing
     def ask_anchors(key, table):
         return B.request_rows(key[0].as_py(), *_Block(table, window).anchor_keys(), n)
 
+    @releasing
     def ask_windows(key, table, shared):
         block = _Block(table, window)
         block.extend(B.answers(shared, np.uint8))
         return B.request_rows(key[0].as_py(), *block.window_keys(), n)
 
+    @releasing
     def finish(key, table, told):
         block = _Block(table, window)
         told = told.sort_by("step")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import blocks as B
 from tessera.llm.components import components
+from tessera.llm.memory import releasing
 from tessera.llm.words import mix, window_hashes, window_starts, words_of
 from tessera.session import materialize
 
@@ -254,14 +255,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Frequencies only order the shingles, so keys may be as short as keeps them mostly apart.
     key_bits = min(64, 28 + n.bit_length())
 
+    @releasing
     def ask_sets(key, table):
         return B.request_rows(key[0].as_py(), *_Block(table, size).set_keys(), n)
 
+    @releasing
     def ask_shingles(key, table, least):
         block = _Block(table, size, key_bits)
         block.keep_classes(B.answers(least, np.int64))
         return B.request_rows(key[0].as_py(), *block.shingle_keys(), n)
 
+    @releasing
     def file_classes(key, table, told):
         block = _Block(table, size, key_bits)
         steps = told["step"].to_numpy()

@@ -60,8 +60,7 @@ def test_packing_is_an_exact_round_trip(spark, data_root, limits):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokenizer, texts = Tokenizer.from_file(path), _texts(data_root, 150)
-    tokenizer.encode_special_tokens = True
+    tokenizer, texts = Tokenizer.from_file(path), [*_texts(data_root, 150), "marks: <|startoftext|> and a<|endoftext|>b"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece string")
     rows = pack_documents(docs, path, max_tokens=512, **limits).collect()
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
