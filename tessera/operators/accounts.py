@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import to_epoch_ms, ts_lit
 from tessera.functions.constants import ACCOUNT_METRICS, DAY_MS, HOUR_MS
-from tessera.operators.counters import amount_units, from_units
+from tessera.operators.counters import amount_units, event_parts, from_units
 from tessera.operators.validation import counted_events
 
 
@@ -55,6 +55,11 @@ def account_period_metrics(events: DataFrame, as_of) -> DataFrame:
     Last hour of events; opens since the start of the UTC day of ``as_of``;
     distinct customers and purchase revenue over the last 7 days.
     """
+    return period_metrics_of_parts(event_parts(events), as_of)
+
+
+def period_metrics_of_parts(parts: DataFrame, as_of) -> DataFrame:
+    """The metrics of :func:`account_period_metrics` from addable parts of events."""
     as_of_ms = to_epoch_ms(as_of)
     day_start = as_of_ms - as_of_ms % DAY_MS
     ts = F.col("timestamp")
@@ -62,14 +67,12 @@ def account_period_metrics(events: DataFrame, as_of) -> DataFrame:
     last_hour = (age >= 0) & (age <= HOUR_MS)
     last_week = (age >= 0) & (age <= 7 * DAY_MS)
     today = (ts >= F.lit(day_start)) & (ts <= F.lit(as_of_ms))
-    is_purchase = F.col("event_type") == "purchase_made"
-    agg = counted_events(events).groupBy("account_id").agg(
-        F.count_if(last_hour).alias("events_per_hour"),
-        F.count_if(today & (F.col("event_type") == "email_opened")).alias("sends_today"),
+    number = lambda inside: F.sum(F.when(inside, F.col("events")).otherwise(0))
+    agg = parts.groupBy("account_id").agg(
+        number(last_hour).alias("events_per_hour"),
+        number(today & (F.col("event_type") == "email_opened")).alias("sends_today"),
         F.count_distinct(F.when(last_week, F.col("customer_id"))).alias("active_customers_7d"),
-        from_units(
-            F.coalesce(F.sum(F.when(last_week & is_purchase, amount_units(F.col("properties.amount")))), F.lit(0))
-        ).alias("revenue_7d"),
+        from_units(F.coalesce(F.sum(F.when(last_week, F.col("units"))), F.lit(0))).alias("revenue_7d"),
     )
     return _unpivot(agg, as_of_ms)
 

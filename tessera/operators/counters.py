@@ -125,28 +125,50 @@ def fan_out_increments(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
     )
 
 
-def customer_counters(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
-    """All counter families per (account, customer, metric) at ``as_of``.
+def event_parts(events: DataFrame, *more: str) -> DataFrame:
+    """Counted events as addable parts: what identifies their counters, and ``events``, ``amounts`` and ``units``.
 
-    One grouping-sets aggregate produces the type, campaign, category and total
-    families; the purchase amount family comes from the type set.  Counters
-    without events have no row.
+    ``events`` is the number of events, ``amounts`` how many of them are purchases with
+    an amount, ``units`` the sum of these.  Parts of one key and time may be added up.
+    ``more`` names further columns to keep.
     """
-    as_of_ms = to_epoch_ms(as_of)
-    base = windowed_events(events, as_of, windows).select(
-        "account_id",
-        "customer_id",
+    amount = _purchase_amount()
+    return counted_events(events).select(
+        *PROFILE,
         "event_type",
-        "age_ms",
         blank_to_null(F.col("properties.campaign_id")).alias("campaign_id"),
         blank_to_null(F.col("properties.product_category")).alias("category"),
-        _purchase_amount().alias("amount"),
+        "timestamp",
+        F.lit(1).cast("bigint").alias("events"),
+        F.when(amount.isNotNull(), 1).otherwise(0).cast("bigint").alias("amounts"),
+        amount.alias("units"),
+        *more,
     )
+
+
+def customer_counters(events: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
+    """All counter families per (account, customer, metric) at ``as_of``.
+
+    Counters without events have no row.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    longest = max(ms for _, ms in windows)
+    return counters_of_parts(event_parts(events.filter(F.col("timestamp").between(as_of_ms - longest, as_of_ms))), as_of, windows)
+
+
+def counters_of_parts(parts: DataFrame, as_of, windows=WINDOWS) -> DataFrame:
+    """All counter families from addable ``parts``, none of which is later than ``as_of``.
+
+    One grouping-sets aggregate produces the type, campaign, category and total
+    families; the purchase amount family comes from the type set.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    base = parts.withColumn("age_ms", F.lit(as_of_ms) - F.col("timestamp"))
     aggs = []
     for w, ms in windows:
-        aggs.append(F.count_if(_in_window(ms)).alias(f"n_{w}"))
-        aggs.append(F.count_if(_in_window(ms) & F.col("amount").isNotNull()).alias(f"na_{w}"))
-        aggs.append(F.sum(F.when(_in_window(ms), F.col("amount"))).alias(f"s_{w}"))
+        aggs.append(F.sum(F.when(_in_window(ms), F.col("events")).otherwise(0)).alias(f"n_{w}"))
+        aggs.append(F.sum(F.when(_in_window(ms), F.col("amounts")).otherwise(0)).alias(f"na_{w}"))
+        aggs.append(F.sum(F.when(_in_window(ms), F.col("units"))).alias(f"s_{w}"))
     sets = [
         [F.col("account_id"), F.col("customer_id"), F.col("event_type")],
         [F.col("account_id"), F.col("customer_id"), F.col("event_type"), F.col("campaign_id")],

@@ -67,6 +67,20 @@ def test_counters_expire_and_no_event_is_lost_whatever_its_time(spark, tmp_path)
     assert sorted(nonzero(run(later))) == sorted(nonzero(counters.customer_counters(spark.read.parquet(src), later)))
 
 
+def test_merged_day_totals_equal_batch_between_day_edges(spark, sf001, tmp_path, monkeypatch):
+    from tessera.streaming import day_totals
+
+    monkeypatch.setattr(day_totals, "MERGE_EVERY", 2)
+    src, root = str(tmp_path / "events"), str(tmp_path / "state")
+    split_events(sf001, src, 5)
+    events = read_table(spark, sf001, "customer_events")
+    for now in (AS_OF - timedelta(days=3, hours=5, milliseconds=7), AS_OF - timedelta(hours=1)):
+        result = stream_counters.run_counter_stream(spark, stream_of(spark, src, events.schema), root, now)
+        only_stream, only_batch = diff(nonzero(result), nonzero(counters.customer_counters(events, now)))
+        assert not only_stream and not only_batch
+    assert spark.read.parquet(f"{root}/merged_totals").filter("batch_id = 3").count() > 0
+
+
 def test_account_stream_equals_batch(spark, sf001, tmp_path):
     src = str(tmp_path / "events")
     split_events(sf001, src, 3)
@@ -155,6 +169,9 @@ def test_purchase_that_arrives_in_the_next_run_still_counts(spark, tmp_path):
         return {r.decision_id: r.reward for r in jobs.run_reward_stream(spark, decisions, events, root, AS_OF).collect()}
 
     before = run()
+    # A decision stamped years ahead closes no window.
+    spark.createDataFrame([(3, "merchant_001", "a", "no_send", made + timedelta(days=1500))], decision_schema).write.mode("append").parquet(log)
+    assert run() == before | {3: 0.0}
     events_df(spark, [event("purchase_made", HOUR, "a", amount=5.0), event("purchase_made", 20 * DAY, "b", amount=5.0)]).write.mode("append").parquet(src)
     after = run()
     assert before[1] == 0.0 and after[1] == 1.0
