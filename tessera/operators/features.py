@@ -63,11 +63,18 @@ def counters_wide(counters: DataFrame, metrics: Sequence[str] = WIDE_METRICS) ->
     The current value is the one with the greatest ``computed_at``, the greatest
     value winning a tie.
     """
-    metric = F.col("metric_name")
+    return current_values(counters.groupBy(*PROFILE).agg(*newest_values(metrics)), metrics)
+
+
+def newest_values(metrics: Sequence[str]) -> list[Column]:
+    """For each metric the aggregate of counter rows that keeps the newest (computed_at, value)."""
     version = F.struct(F.col("computed_at"), F.col("metric_value"))
-    aggs = [F.max(F.when(metric == m, version)).alias(m) for m in metrics]
-    agg = counters.groupBy(*PROFILE).agg(*aggs)
-    return agg.select(*PROFILE, *[F.col(f"`{m}`.metric_value").alias(m) for m in metrics])
+    return [F.max(F.when(F.col("metric_name") == m, version)).alias(m) for m in metrics]
+
+
+def current_values(newest: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Profiles with the plain values of the metrics that :func:`newest_values` has kept."""
+    return newest.select(*PROFILE, *[F.col(f"`{m}`.metric_value").alias(m) for m in metrics])
 
 
 def _m(name: str) -> Column:

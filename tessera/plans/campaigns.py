@@ -128,8 +128,8 @@ def run_campaign_decisions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_O
         )
     )
     path = store.table_path(spark, data_dir, "decision_log")
-    append_version(decisions, path, "created_at")
-    logged = read_version(spark, path, as_of_ms, decisions)
+    append_version(decisions, path, "created_at", "run_campaign_decisions")
+    logged = read_version(spark, path, as_of_ms, decisions, "run_campaign_decisions")
     vip = load_features(fs, as_of).filter(F.col("clv_tier") == "vip").select("account_id", "customer_id").distinct()
     return campaigns.schedule_actions(audience, camp, logged, vip.withColumn("clv_tier", F.lit("vip")))
 
@@ -168,7 +168,7 @@ def customer_scores(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> D
 
 
 def list_customers(
-    spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, search: str = "CUST_00000001", page: int = 2, page_size: int = 50
+    spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, search: str = "CUST_0", page: int = 2, page_size: int = 50
 ) -> DataFrame:
     """One page of a case-insensitive customer search with the total."""
     return reports.list_customers(_features(spark, data_dir, as_of), search, page, page_size)

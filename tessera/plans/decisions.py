@@ -36,6 +36,14 @@ def current_policy(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     return _policy(spark, data_dir)
 
 
+def _logged_decisions(spark: SparkSession, data_dir: str, as_of_ms: int) -> DataFrame:
+    """The given decision log and the decisions that campaigns stored before ``as_of``."""
+    log = read_table(spark, data_dir, "decision_log")
+    if (stored := store.read_if_any(spark, store.table_path(spark, data_dir, "decision_log"))) is not None:
+        log = log.unionByName(stored.filter(F.col("version_ms") < F.lit(as_of_ms)).select(*log.columns))
+    return log
+
+
 def _logged_rewards(spark: SparkSession, data_dir: str, as_of_ms: int) -> DataFrame:
     """The given reward log and the rows that earlier runs appended to the store."""
     columns = ["decision_id", "arm_chosen", "reward", "created_at"]
@@ -130,9 +138,9 @@ def close_rewards(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> Dat
     as_of_ms = to_epoch_ms(as_of)
     path = store.table_path(spark, data_dir, "reward_log")
     log = _logged_rewards(spark, data_dir, as_of_ms)
-    fresh = rewards.close_rewards(read_table(spark, data_dir, "decision_log"), log, events(spark, data_dir), as_of_ms)
-    append_version(fresh, path, "created_at")
-    return read_version(spark, path, as_of_ms, fresh)
+    fresh = rewards.close_rewards(_logged_decisions(spark, data_dir, as_of_ms), log, events(spark, data_dir), as_of_ms)
+    append_version(fresh, path, "created_at", "close_rewards")
+    return read_version(spark, path, as_of_ms, fresh, "close_rewards")
 
 
 def refit_policy(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
@@ -151,8 +159,8 @@ def _store_policy(spark: SparkSession, data_dir: str, policy: DataFrame, as_of)
     """Store ``policy`` as the version of ``as_of`` and read it back."""
     path = store.table_path(spark, data_dir, "bandit_policy")
     stamped = policy.withColumn("refit_at", ts_lit(to_epoch_ms(as_of)))
-    append_version(stamped, path, "refit_at", partition_by_month=False)
-    return read_version(spark, path, to_epoch_ms(as_of), stamped).select("arm", "arm_order", "weights", "alpha", "beta")
+    append_version(stamped, path, "refit_at", "policy")
+    return read_version(spark, path, to_epoch_ms(as_of), stamped, "policy").select("arm", "arm_order", "weights", "alpha", "beta")
 
 
 def replay_policy(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
@@ -174,7 +182,7 @@ def learn_from_decisions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF)
     policy = materialize(current_policy(spark, data_dir, as_of))
     fresh = close_rewards(spark, data_dir, as_of)
     log = _logged_rewards(spark, data_dir, as_of_ms).unionByName(fresh.select("decision_id", "arm_chosen", "reward", "created_at"))
-    samples = bandit.logged_samples(read_table(spark, data_dir, "decision_log"), log)
+    samples = bandit.logged_samples(_logged_decisions(spark, data_dir, as_of_ms), log)
     refit = bandit.refit_weights(policy, samples, as_of_ms).select("arm", "arm_order", "weights", F.col("rows_used").alias("samples"))
     posterior = bandit.update_posteriors(policy, fresh).select("arm", "alpha", "beta")
     learnt = materialize(refit.join(posterior, "arm").select("arm", "arm_order", "weights", "alpha", "beta", "samples"))

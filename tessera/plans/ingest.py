@@ -172,14 +172,14 @@ def rebuild_profiles(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
     rebuilt = materialize(counters.customer_counters(log, as_of_ms).unionByName(counters.history_counters(log, as_of_ms)))
     vectors = features.customer_features(rebuilt, as_of_ms)
     vectors = materialize(vectors)
-    _export(spark, data_dir, vectors, as_of_ms)
+    _export(spark, data_dir, vectors, as_of_ms, "rebuild_profiles")
     scores = features.score_writeback(vectors, as_of_ms).filter(F.col("metric_name") != "days_since_last_purchase")
     version = rebuilt.unionByName(scores.select(*rebuilt.columns))
     path = store.table_path(spark, data_dir, "customer_counters")
-    append_version(version, path, "computed_at")
-    verdicts = segments.evaluate_from_counters(read_version(spark, path, as_of_ms, version), as_of_ms)
+    append_version(version, path, "computed_at", "rebuild_profiles")
+    verdicts = segments.evaluate_from_counters(read_version(spark, path, as_of_ms, version, "rebuild_profiles"), as_of_ms)
     verdicts = materialize(verdicts)
-    append_version(verdicts, store.table_path(spark, data_dir, "segment_membership"), "evaluated_at")
+    append_version(verdicts, store.table_path(spark, data_dir, "segment_membership"), "evaluated_at", "rebuild_profiles")
     held = verdicts.groupBy("account_id", "customer_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("in_segment") == 1, F.col("segment_name")))).alias("segments")
     )
@@ -191,26 +191,27 @@ def backfill_customer_counters(spark: SparkSession, data_dir: str, as_of=SAMPLE_
     as_of_ms = to_epoch_ms(as_of)
     rows = counters.customer_counters(events(spark, data_dir), as_of_ms)
     path = store.table_path(spark, data_dir, "customer_counters")
-    append_version(rows, path, "computed_at")
-    return read_version(spark, path, as_of_ms, rows)
+    append_version(rows, path, "computed_at", "backfill_customer_counters")
+    return read_version(spark, path, as_of_ms, rows, "backfill_customer_counters")
 
 
 def expire_counters(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Zeros for stored window counters that have no event in their window at ``as_of``.
 
     Without them the newest version of such a counter keeps its last value for
-    ever when its customer has no new events.  The zeros are stored as the version
-    of ``as_of``, which a rerun replaces.
+    ever when its customer has no new events.  Stored counters are the given table and
+    what jobs have stored at earlier instants; the zeros join them as a version of
+    ``as_of``.
     """
     as_of_ms = to_epoch_ms(as_of)
     stored = read_table(spark, data_dir, "customer_counters")
-    path = store.table_path(spark, data_dir, "expired_counters")
+    path = store.table_path(spark, data_dir, "customer_counters")
     if (written := store.read_if_any(spark, path)) is not None:
         stored = stored.unionByName(written.filter(F.col("version_ms") < F.lit(as_of_ms)).select(*stored.columns))
     alive = counters.customer_counters(events(spark, data_dir), as_of_ms)
     rows = counters.expired_counters(latest_counters(stored), alive, as_of_ms)
-    append_version(rows, path, "computed_at")
-    return read_version(spark, path, as_of_ms, rows)
+    append_version(rows, path, "computed_at", "expire_counters")
+    return read_version(spark, path, as_of_ms, rows, "expire_counters")
 
 
 def backfill_account_metrics(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
@@ -218,22 +219,22 @@ def backfill_account_metrics(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS
     as_of_ms = to_epoch_ms(as_of)
     rows = accounts.account_period_metrics(events(spark, data_dir), as_of_ms)
     path = store.table_path(spark, data_dir, "account_metrics")
-    append_version(rows, path, "computed_at")
-    return read_version(spark, path, as_of_ms, rows)
+    append_version(rows, path, "computed_at", "backfill_account_metrics")
+    return read_version(spark, path, as_of_ms, rows, "backfill_account_metrics")
 
 
-def _export(spark: SparkSession, data_dir: str, vectors: DataFrame, as_of_ms: int) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, vectors: DataFrame, as_of_ms: int, job: str) -> DataFrame:
     hashes = export_features(vectors, as_of_ms).withColumn("exported_at", ts_lit(as_of_ms))
     path = store.table_path(spark, data_dir, "feature_store")
-    append_version(hashes, path, "exported_at")
-    return read_version(spark, path, as_of_ms, hashes).drop("exported_at")
+    append_version(hashes, path, "exported_at", job)
+    return read_version(spark, path, as_of_ms, hashes, job).drop("exported_at")
 
 
 def publish_features(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
     """Export every profile's feature vector as a hash expiring 48 hours after ``as_of``."""
     as_of_ms = to_epoch_ms(as_of)
     vectors = features.customer_features(read_table(spark, data_dir, "customer_counters"), as_of_ms)
-    return _export(spark, data_dir, vectors, as_of_ms)
+    return _export(spark, data_dir, vectors, as_of_ms, "publish_features")
 
 
 def load_features(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
@@ -247,9 +248,9 @@ def refresh_features(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, loo
     counter_rows = read_table(spark, data_dir, "customer_counters")
     changed = features.changed_profiles(counter_rows, as_of_ms, lookback_ms)
     vectors = features.customer_features(counter_rows, as_of_ms, profiles=changed)
-    exported = _export(spark, data_dir, vectors, as_of_ms)
+    exported = _export(spark, data_dir, vectors, as_of_ms, "refresh_features")
     back = features.score_writeback(load_feature_hashes(exported, as_of_ms - 1), as_of_ms)
-    append_version(back, store.table_path(spark, data_dir, "score_writeback"), "computed_at")
+    append_version(back, store.table_path(spark, data_dir, "customer_counters"), "computed_at", "refresh_features")
     return load_feature_hashes(exported, as_of_ms - 1).drop("updated_at")
 
 
@@ -266,6 +267,6 @@ def refresh_segments(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, loo
     if (written := store.read_if_any(spark, path)) is not None:
         earlier = written.filter(F.col("version_ms") < F.lit(as_of_ms)).select(*stored.columns)
         stored = stored.unionByName(earlier)
-    append_version(fresh, path, "evaluated_at")
-    written = read_version(spark, path, as_of_ms, fresh)
+    append_version(fresh, path, "evaluated_at", "refresh_segments")
+    written = read_version(spark, path, as_of_ms, fresh, "refresh_segments")
     return segments.merge_verdicts(stored, written)

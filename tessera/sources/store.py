@@ -54,5 +54,7 @@ def read_if_any(spark: SparkSession, path: str):
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return None

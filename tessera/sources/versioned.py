@@ -54,18 +54,16 @@ def latest_account_metrics(metrics: DataFrame) -> DataFrame:
     ).select("account_id", "metric_name", "metric_value", "computed_at")
 
 
-def append_version(df: DataFrame, path: str, version_col: str, partition_by_month: bool = True) -> None:
-    """Write ``df`` as one version of the table at ``path``.
+def append_version(df: DataFrame, path: str, version_col: str, job: str) -> None:
+    """Write ``df`` as the rows that ``job`` adds to one version of the table at ``path``.
 
-    Rows are partitioned by month and by the version instant; with dynamic
-    partition overwrite a rerun for the same version replaces that version's
-    partition instead of adding a second copy, so the write is idempotent.
+    Rows are partitioned by month, version instant and job; with dynamic partition
+    overwrite a rerun of the job for the same instant replaces its own rows instead of
+    adding them twice, and leaves those of other jobs alone.
     """
-    out = df.withColumn("version_ms", F.unix_millis(F.col(version_col)))
-    parts = ["version_ms"]
-    if partition_by_month:
-        out = out.withColumn("month", F.date_format(F.col(version_col), "yyyyMM"))
-        parts = ["month", "version_ms"]
+    out = df.withColumn("version_ms", F.unix_millis(F.col(version_col))).withColumn("job", F.lit(job))
+    out = out.withColumn("month", F.date_format(F.col(version_col), "yyyyMM"))
+    parts = ["month", "version_ms", "job"]
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -77,11 +75,11 @@ def append_version(df: DataFrame, path: str, version_col: str, partition_by_mont
 def read_versions(spark, path: str) -> DataFrame:
     """All versions written by :func:`append_version`, without the partition columns."""
     df = spark.read.parquet(path)
-    return df.drop("month", "version_ms")
+    return df.drop("month", "version_ms", "job")
 
 
-def read_version(spark, path: str, version_ms: int, like: DataFrame) -> DataFrame:
-    """The rows of one version (partition-pruned), with the columns of ``like``.
+def read_version(spark, path: str, version_ms: int, like: DataFrame, job: str) -> DataFrame:
+    """The rows that ``job`` wrote as one version (partition-pruned), with the columns of ``like``.
 
     The schema is given explicitly so an empty version (no data files) reads as
     an empty table rather than failing schema inference.
@@ -90,10 +88,10 @@ def read_version(spark, path: str, version_ms: int, like: DataFrame) -> DataFram
 
     schema = StructType(
         list(like.schema.fields)
-        + [StructField("month", StringType()), StructField("version_ms", LongType())]
+        + [StructField("month", StringType()), StructField("version_ms", LongType()), StructField("job", StringType())]
     )
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.filter(F.col("version_ms") == F.lit(version_ms)).select(*like.columns)
+    return df.filter((F.col("version_ms") == F.lit(version_ms)) & (F.col("job") == job)).select(*like.columns)
 
 
 def log_decisions(decisions: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -54,11 +55,42 @@ def test_backfills_replace_their_version(spark, sf001):
     a = ingest.backfill_customer_counters(spark, sf001).count()
     b = ingest.backfill_customer_counters(spark, sf001).count()
     stored = spark.read.parquet(store.table_path(spark, sf001, "customer_counters"))
-    assert a == b == stored.count()
+    assert a == b == stored.filter("job = 'backfill_customer_counters'").count()
     metrics = ingest.backfill_account_metrics(spark, sf001, SAMPLE_AS_OF)
     assert metrics.count() == 4 * metrics.select("account_id").distinct().count()
 
 
+def test_jobs_of_one_instant_keep_the_rows_of_others(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = lambda table: spark.read.parquet(store.table_path(spark, folder, table)).groupBy("job").count().rdd.collectAsMap()
+    ingest.rebuild_profiles(spark, folder)
+    ingest.publish_features(spark, folder)
+    before = [rows(t) for t in ("customer_counters", "segment_membership", "feature_store")]
+    for _ in range(2):  # a rerun adds nothing
+        counted = ingest.backfill_customer_counters(spark, folder).count()
+        refreshed = ingest.refresh_features(spark, folder).count()
+        expired = ingest.expire_counters(spark, folder).count()
+        ingest.refresh_segments(spark, folder)
+    counters, verdicts, exported = (rows(t) for t in ("customer_counters", "segment_membership", "feature_store"))
+    assert counters.pop("backfill_customer_counters") == counted and counters.pop("expire_counters") == expired > 0
+    assert counters.pop("refresh_features") == 4 * refreshed and exported.pop("refresh_features") == refreshed > 0
+    assert verdicts.pop("refresh_segments") == 7 * refreshed
+    assert [counters, verdicts, exported] == before
+
+
+def test_decisions_of_campaigns_are_rewarded_later(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    campaigns.run_campaign_decisions(spark, folder)
+    logged = spark.read.parquet(store.table_path(spark, folder, "decision_log")).select("decision_id")
+    later = decisions.close_rewards(spark, folder, SAMPLE_AS_OF + timedelta(days=4))
+    assert logged.join(later, "decision_id", "left_anti").count() == 0 < logged.count()
+
+
+def test_search_finds_customers_on_its_second_page(spark, sf001):
+    page = campaigns.list_customers(spark, sf001).collect()
+    assert [r.position for r in page] == list(range(51, 51 + len(page))) and len(page) > 0
+
+
 def test_refresh_without_lookback_covers_every_profile(spark, sf001):
     from tessera.plans import profiles
 
