@@ -4,12 +4,14 @@ Every block element of a page gets a density: its characters outside links for
 each tag in it.  An article is a run of dense blocks, so the element whose
 children's densities have the largest sum is its core.  The smallest density on
 the way from there up to the body is the threshold: the selection grows to each
-parent that has another child at least that dense.
+parent that has another child at least that dense.  An ``article`` or ``main`` that
+holds most of the text is the selection itself.
 
 Elements named as menus, adverts and the like are dropped first, but a name such
 as ``has-sidebar`` may also stand on the article's own wrapper.  So a name marks
 nothing if its elements hold most of the page's text and either the article's
-heading or name as well, or hardly any text stands beside them.
+heading or name as well, or hardly any text stands beside them.  Inside an article, a
+name with words of its own, such as ``search-algorithms``, marks only lists of links.
 """
 
 from __future__ import annotations
@@ -23,20 +25,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements that never hold article text.
-SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
+SKIPPED = frozenset("script style noscript template head title nav footer aside button label select textarea iframe svg canvas object dialog menu".split())
 #: Words in class, id or role that mark menus, notices, adverts, comments and the like.
 MARKED = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr "
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer form gdpr "
     "masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted recommended related replies "
     "reply search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words that say no more about an element's text than that it is part of the layout.
+LAYOUT = frozenset("area bar block body bottom box button buttons container content entry footer group holder inner item items left links list main page panel post posts right row section site slot thread top unit wrap wrapper".split())
+#: Elements whose id is the target of a link, not a name.
+ANCHORS = frozenset("a b blockquote dd dt em h1 h2 h3 h4 h5 h6 i li p pre span strong".split())
 #: Marked words of notices, which may be all the text of a page without an article.
 NOTICES = frozenset("consent cookie cookies gdpr".split())
 #: Words in class or id that name the article itself.
 ARTICLE = frozenset("article content entry main post story".split())
 #: Elements that stand on their own; all others run on in the text around them.
 BLOCKS = frozenset(
-    "html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr caption address details summary hr fieldset".split()
+    "html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption form table thead tbody tfoot tr caption address details summary hr fieldset".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same group ends, and where the search for them stops.
@@ -93,7 +99,9 @@ class _Page(HTMLParser):
         if tag in ("td", "th"):
             self.node.parts.append(" ")
         self.open.append((tag, self.node, self.keep))
-        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v).split()
+        naming = ("class", "role") if tag in ANCHORS else ("class", "id", "role")
+        names = " ".join(v.lower() for k, v in attrs if k in naming and v).split()
+        names += ["form"] if tag == "form" else []
         page_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         outer = tag in ("html", "body", "main", "article")
@@ -136,10 +144,12 @@ class _Page(HTMLParser):
 def _drop_marked(blocks: list[Node]) -> None:
     """Drop the elements with a mark, unless it is a name of the layout that wraps the article."""
     size = {id(node): node.chars - node.linked for node in blocks}
+    linked = {id(node): node.linked for node in blocks}
     headed = {id(node) for node in blocks if node.tag in ("h1", "main")}
     for node in reversed(blocks):
         if node.parent:
             size[id(node.parent)] += size[id(node)]
+            linked[id(node.parent)] += linked[id(node)]
             if id(node) in headed:
                 headed.add(id(node.parent))
     total, beside = size[id(blocks[0])], 0
@@ -161,8 +171,14 @@ def _drop_marked(blocks: list[Node]) -> None:
         """The name without that of the layout which it adds to, as in ``widget-heading``."""
         return next((name[len(x) :] for x in layout if name.startswith(x) and not name[len(x) :][:1].isalpha()), name)
 
+    article = set()
     for node in blocks:
-        node.kept = not any(MARKED & _words(own(name)) for name in node.marks)
+        names = [words for name in node.marks if MARKED & (words := _words(own(name)) - {""})]
+        if id(node.parent) in article and size[id(node)] > linked[id(node)]:
+            names = [words for words in names if words <= MARKED | LAYOUT]
+        node.kept = not names
+        if node.tag in ("article", "main") or id(node.parent) in article:
+            article.add(id(node))
 
 
 def _blocks_of(root: Node) -> list[Node]:
@@ -207,6 +223,9 @@ def main_text(html: str | None) -> str:
             node.parent.chars += node.chars
             node.parent.linked += node.linked
             node.parent.tags += node.tags
+    whole = [n for n in blocks if n.tag in ("article", "main") and 2 * (n.chars - n.linked) > blocks[0].chars - blocks[0].linked]
+    if whole:  # each lies in the one before
+        return "\n".join(_lines(whole[-1]))
     best = max(blocks, key=Node.density_sum)
     path = [best]
     while path[-1].parent:

@@ -44,6 +44,20 @@ def test_wrappers_named_like_what_stands_around_keep_the_article(article):
     assert main_text(AROUND % article) == TEXT
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<body><form id='aspnetForm' action='/'><div id='menu'><a href='/'>Home</a></div><div>{LONG}</div><label>Search</label><input></form></body>", TEXT),
+        (f"<article><h1>Title</h1><p>Lead.</p><div class='entry-content'>{LONG}</div></article>", f"Title\nLead.\n{TEXT}"),
+        (f"<article>{LONG}<section class='search-algorithms'><p>They look things up.</p></section><div id='social-policy'>It helps.</div></article>", f"{TEXT}\nThey look things up.\nIt helps."),
+        (f"<article>{LONG}<p id='notice'>Take note.</p><p id='comment-on-law'>The law is new.</p></article>", f"{TEXT}\nTake note.\nThe law is new."),
+        (f"<article>{LONG}<div class='sd-sharing-on'><a href='/a'>Post it</a></div><div id='comments'>{LONG}</div><ul class='related-posts'><li>More</ul></article>", TEXT),
+    ],
+)
+def test_whole_articles_stay(page, text):
+    assert main_text(page) == main_text(AROUND % page) == text
+
+
 def test_comments_notices_and_adverts_longer_than_the_article_are_dropped():
     assert main_text(f"<div class='ad'>{LONG}</div><article><h1>A short report</h1><p>It tells in one line that nothing at all has happened here today.</p></article>").startswith("A short report\nIt tells")
     more = "<div id='comments'>" + "<p>A long comment on it all, by a reader with much time.</p>" * 30 + "</div><div class='cookie-notice'>" + "<p>We keep cookies.</p>" * 200 + "</div>"
