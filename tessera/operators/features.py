@@ -63,7 +63,9 @@ def counters_wide(counters: DataFrame, metrics: Sequence[str] = WIDE_METRICS) ->
     The current value is the one with the greatest ``computed_at``, the greatest
     value winning a tie.
     """
-    return current_values(counters.groupBy(*PROFILE).agg(*newest_values(metrics)), metrics)
+    wanted = counters.filter(F.col("metric_name").isin(*metrics))
+    wide = current_values(wanted.groupBy(*PROFILE).agg(*newest_values(metrics)), metrics)
+    return all_profiles(counters).join(wide, PROFILE, "left")
 
 
 def newest_values(metrics: Sequence[str]) -> list[Column]:

@@ -118,23 +118,19 @@ def ingest_broker_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, data_dir: str, sink: str = "files", kafka_options: dict | None = None) -> DataFrame:
     """Write valid events keyed and grouped by customer.
 
-    ``sink="files"`` writes parquet hash-partitioned by (account, customer) and
-    sorted by event time within each file, so a customer's events sit together;
-    ``sink="kafka"`` writes key = customer id and a JSON value to the topic given
-    in ``kafka_options`` (the Kafka package must be on the classpath).
+    ``sink="files"`` writes parquet in the order of account, customer and event time,
+    in ranges of equal size: a customer's events sit together, and one with a large
+    part of all events fills several files, each for a stretch of time.
+    ``sink="kafka"`` writes them to the event topic, as :func:`encode_events` does.
     """
     good, _ = validation.split_valid(events(spark, data_dir))
     keyed = good.withColumn("key", F.col("customer_id"))
     if sink == "kafka":
-        payload = keyed.select(
-            F.col("key").cast("binary").alias("key"),
-            F.to_json(F.struct(*[c for c in good.columns if c != "ts"])).alias("value"),
-        )
-        payload.write.format("kafka").options(**(kafka_options or {})).save()
+        encode_records(good).write.format("kafka").options(**(kafka_options or {})).save()
         return keyed
     out = store.table_path(spark, data_dir, "published_events")
     (
-        keyed.repartition("account_id", "customer_id")
+        keyed.repartitionByRange("account_id", "customer_id", "timestamp")
         .sortWithinPartitions("account_id", "customer_id", "timestamp")
         .write.mode("overwrite")
         .parquet(out)

@@ -7,8 +7,8 @@ record of five nullable fields (campaign_id, product_id, product_category
 strings, amount double, email_subject string).
 
 :func:`decode_records` runs a fixed-schema decoder over Arrow batches with
-``mapInArrow``: the per-record work is a short Python helper and Spark still
-partitions and parallelises the records.  A record that does not decode
+``mapInArrow``.  It reads one field of all records of a batch at a time, so no Python
+runs per record.  A record that does not decode
 completely (truncated, trailing bytes, bad enum index, bad UTF-8) is dropped;
 that completeness check is why this decoder is used rather than ``from_avro``
 (which needs the separate spark-avro package and ignores trailing bytes).
@@ -16,11 +16,10 @@ that completeness check is why this decoder is used rather than ``from_avro``
 
 from __future__ import annotations
 
-import struct
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -54,107 +53,113 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-class _Truncated(Exception):
-    pass
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    """Zig-zag varint at ``pos``; returns (value, next position)."""
-    shift = 0
-    acc = 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise _Truncated
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    if acc >> 64:  # no 64-bit integer
-        raise _Truncated
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    n, pos = _read_long(buf, pos)
-    if n < 0 or pos + n > len(buf):
-        raise _Truncated
-    return buf[pos : pos + n].decode("utf-8"), pos + n
-
-
-def _read_optional(buf: bytes, pos: int, reader) -> tuple[object, int]:
-    branch, pos = _read_long(buf, pos)
-    if branch == 0:
-        return None, pos
-    if branch != 1:
-        raise _Truncated
-    return reader(buf, pos)
-
-
-def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
-    if pos + 8 > len(buf):
-        raise _Truncated
-    return struct.unpack_from("<d", buf, pos)[0], pos + 8
-
-
 # Event times from year 1 to 9999; others are corrupt and no timestamps.
 MIN_EVENT_MS, MAX_EVENT_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def decode_event(value: bytes | None):
-    """The event fields of one framed record, or None when it does not decode completely."""
-    if value is None or len(value) < FRAME_BYTES + 1:
-        return None
-    buf = bytes(value)
+class _Cursor:
+    """A place in every record of a batch, all moved on field by field.
+
+    ``ok`` turns false for a record that breaks off or can't be read; what is read of
+    it after that means nothing.
+    """
+
+    def __init__(self, values: pa.Array):
+        values = values.cast(pa.large_binary())
+        offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+        data = values.buffers()[2]
+        self.data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        self.at, self.end = offsets[:-1] + FRAME_BYTES, offsets[1:]
+        self.ok = (self.end > self.at) & values.is_valid().to_numpy(zero_copy_only=False)
+
+    def long(self, among: np.ndarray | None = None) -> np.ndarray:
+        """A zig-zag integer of seven bits a byte from each record, or only from those ``among``."""
+        value = np.zeros(len(self.at), np.uint64)
+        rows = np.flatnonzero(self.ok if among is None else self.ok & among)
+        for shift in range(0, 70, 7):
+            inside = self.at[rows] < self.end[rows]
+            self.ok[rows[~inside]] = False
+            rows = rows[inside]
+            if not len(rows):
+                break
+            byte = self.data[self.at[rows]]
+            self.at[rows] += 1
+            if shift == 63:  # the last byte has one bit of a 64-bit integer, and none follows
+                self.ok[rows[byte > 1]] = False
+            value[rows] |= (byte & 127).astype(np.uint64) << np.uint64(shift)
+            rows = rows[byte > 127]
+        return (value >> np.uint64(1)).view(np.int64) ^ -(value & np.uint64(1)).view(np.int64)
+
+    def skip(self, size: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Where the next ``size`` bytes begin, which the cursor passes."""
+        self.ok &= ~among | ((size >= 0) & (size <= self.end - self.at))
+        start = self.at.copy()
+        self.at += np.where(among & self.ok, size, 0)
+        return start
+
+    def present(self) -> np.ndarray:
+        """Whether an optional field has a value."""
+        branch = self.long()
+        self.ok &= (branch == 0) | (branch == 1)
+        return self.ok & (branch == 1)
+
+    def text(self, optional: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first byte, bytes, whether there is a value) of a text."""
+        there = self.present() if optional else self.ok.copy()
+        size = self.long(there)
+        return self.skip(size, there), size, there
+
+    def bytes_of(self, field: tuple[np.ndarray, np.ndarray, np.ndarray], rows: np.ndarray, blank_is_null: bool = False) -> pa.Array:
+        """The texts of some whole records, as they are."""
+        start, size, there = (x[rows] for x in field)
+        size = np.where(there, size, 0)
+        edges = np.concatenate([[0], np.cumsum(size)])
+        data = self.data[np.repeat(start - edges[:-1], size) + np.arange(edges[-1])]
+        found = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
+        return pc.if_else(pa.array(there & (size > 0) if blank_is_null else there), found, pa.scalar(None, pa.large_binary()))
+
+
+def _is_text(values: pa.Array) -> np.ndarray:
+    """Which values are valid UTF-8 or null."""
     try:
-        pos = FRAME_BYTES
-        event_id, pos = _read_string(buf, pos)
-        customer_id, pos = _read_string(buf, pos)
-        account_id, pos = _read_string(buf, pos)
-        symbol, pos = _read_long(buf, pos)
-        if not 0 <= symbol < len(AVRO_EVENT_TYPE_SYMBOLS):
-            return None
-        ts, pos = _read_long(buf, pos)
-        if not MIN_EVENT_MS <= ts <= MAX_EVENT_MS:
-            return None
-        campaign, pos = _read_optional(buf, pos, _read_string)
-        product, pos = _read_optional(buf, pos, _read_string)
-        category, pos = _read_optional(buf, pos, _read_string)
-        amount, pos = _read_optional(buf, pos, _read_double)
-        subject, pos = _read_optional(buf, pos, _read_string)
-    except (_Truncated, UnicodeDecodeError):
-        return None
-    if pos != len(buf):
-        return None
-    return (
-        event_id,
-        customer_id,
-        account_id,
-        AVRO_EVENT_TYPE_SYMBOLS[symbol],
-        ts,
-        campaign or None,
-        product,
-        category or None,
-        amount,
-        subject,
-    )
+        values.cast(pa.large_string())
+        return np.ones(len(values), bool)
+    except pa.ArrowInvalid:
+        if len(values) == 1:
+            return np.zeros(1, bool)
+        half = len(values) // 2  # few records are corrupt, so halving finds them soon
+        return np.concatenate([_is_text(values.slice(0, half)), _is_text(values.slice(half))])
+
+
+def decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The events of the records of a batch that decode completely."""
+    cursor = _Cursor(batch["value"])
+    event_id, customer_id, account_id = cursor.text(), cursor.text(), cursor.text()
+    symbol, timestamp = cursor.long(), cursor.long()
+    cursor.ok &= (symbol >= 0) & (symbol < len(AVRO_EVENT_TYPE_SYMBOLS)) & (timestamp >= MIN_EVENT_MS) & (timestamp <= MAX_EVENT_MS)
+    campaign, product, category = (cursor.text(optional=True) for _ in range(3))
+    has_amount = cursor.present()
+    amount = cursor.skip(np.full(len(symbol), 8), has_amount)
+    subject = cursor.text(optional=True)
+    rows = np.flatnonzero(cursor.ok & (cursor.at == cursor.end))
+
+    texts = [cursor.bytes_of(f, rows) for f in (event_id, customer_id, account_id, product, subject)]
+    texts += [cursor.bytes_of(f, rows, blank_is_null=True) for f in (campaign, category)]
+    valid = np.logical_and.reduce([_is_text(t) for t in texts])
+    rows, texts = rows[valid], [t.filter(pa.array(valid)).cast(pa.large_string()).cast(pa.string()) for t in texts]
+    event_id, customer_id, account_id, product, subject, campaign, category = texts
+    some = has_amount[rows]
+    amounts = np.zeros(len(rows))
+    amounts[some] = cursor.data[amount[rows[some]][:, None] + np.arange(8)].reshape(-1).view("<f8")
+    sent = batch.select(["partition", "offset", "topic"]).take(pa.array(rows))
+    kinds = pa.array(AVRO_EVENT_TYPE_SYMBOLS).take(pa.array(symbol[rows]))
+    columns = [event_id, customer_id, account_id, kinds, pa.array(timestamp[rows]), campaign, product, category, pa.array(amounts, mask=~some), subject]
+    return pa.RecordBatch.from_arrays([*sent.columns, *columns], schema=_ARROW_SCHEMA)
 
 
 def _decode_batches(batches):
     for batch in batches:
-        cols = batch.to_pydict()
-        out = {name: [] for name in _ARROW_SCHEMA.names}
-        for part, off, topic, value in zip(cols["partition"], cols["offset"], cols["topic"], cols["value"]):
-            event = decode_event(value)
-            if event is None:
-                continue
-            out["partition"].append(part)
-            out["offset"].append(off)
-            out["topic"].append(topic)
-            for name, v in zip(_ARROW_SCHEMA.names[3:], event):
-                out[name].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+        yield decode_batch(batch)
 
 
 def decode_records(messages: DataFrame) -> DataFrame:

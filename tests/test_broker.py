@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import struct
 
-from tessera.sources.broker import decode_event, decode_records
+import pyarrow as pa
+from record_decoder import decode_event
+
+from tessera.sources.broker import decode_batch, decode_records
 
 TYPES = ["email_opened", "link_clicked", "purchase_made", "page_viewed", "cart_abandoned"]
 
@@ -54,6 +58,25 @@ def test_round_trip_and_rejections(spark):
     assert got[1]["timestamp"] == -5
 
 
+def test_equals_the_plain_decoder_on_random_and_corrupt_records():
+    """Records and damage made up at random."""
+    chance = random.Random(7)
+    word = lambda: "".join(chance.choice("abé\U0001f600 ") for _ in range(chance.choice([0, 1, 5, 200])))
+    maybe = lambda make: make() if chance.random() < 0.6 else None
+    values = [None, b"", b"\x00" * 5, b"\x00" * 6, b"\x00" * 5 + b"\xff" * 12, b"\x00" * 5 + b"\xfe" + b"\xff" * 8 + b"\x01" + b"a" * 20]
+    for _ in range(4000):
+        value = bytearray(encode(word(), word(), word(), chance.choice(TYPES), chance.randint(-(2**45), 2**47), *(maybe(word) for _ in range(3)), maybe(chance.random), maybe(word)))
+        for _ in range(chance.choice([0, 0, 1, 3])):
+            value[chance.randrange(5, len(value))] = chance.randrange(256)
+        values.append(bytes(value[: chance.choice([len(value), len(value), chance.randrange(len(value))])]))
+    batch = pa.record_batch({"partition": pa.array([1] * len(values), pa.int32()), "offset": range(len(values)), "topic": ["t"] * len(values), "value": pa.array(values, pa.binary())})
+    for part in (batch, batch.slice(3, 500), batch.slice(0, 0)):
+        expected = [(at, *event) for at, value in zip(part["offset"].to_pylist(), part["value"].to_pylist()) if (event := decode_event(value))]
+        found = decode_batch(part).to_pylist()
+        assert repr([tuple(r.values())[1:2] + tuple(r.values())[3:] for r in found]) == repr(expected)
+    assert 1000 < len(decode_batch(batch)) < 3500
+
+
 def test_validation_reasons_in_order(spark):
     from tessera.operators.validation import validate_events
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -46,9 +47,27 @@ def test_campaign_decisions_are_logged_and_scheduled(spark, sf001):
 def test_published_events_are_valid_and_grouped_by_customer(spark, sf001):
     out = ingest.publish_events(spark, sf001)
     assert out.filter(F.col("customer_id").isNull() | F.col("event_id").isNull()).count() == 0
-    per_file = out.select(F.input_file_name().alias("f"), "account_id", "customer_id").distinct()
-    spread = per_file.groupBy("account_id", "customer_id").agg(F.count_distinct("f").alias("files"))
-    assert spread.filter("files > 1").count() == 0
+    _assert_in_order(out)
+
+
+def _assert_in_order(out) -> dict:
+    """The files follow one another in the order of customers and time; returns the files of each customer."""
+    place = F.struct("account_id", "customer_id", "timestamp")
+    files = out.groupBy(F.input_file_name()).agg(F.min(place).alias("low"), F.max(place).alias("high"), F.collect_set("customer_id").alias("who")).collect()
+    files.sort(key=lambda r: r.low)
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]))
+    return Counter(name for r in files for name in r.who)
+
+
+def test_events_of_a_heavy_customer_fill_several_files(spark, tmp_path):
+    busy = F.when(F.col("id") % 5 < 2, "busy").otherwise(F.concat(F.lit("c"), F.col("id")))
+    log = spark.range(8_000).select(F.col("id").cast("string").alias("event_id"), busy.alias("customer_id"), F.lit("shop").alias("account_id"), F.lit("page_viewed").alias("event_type"), (F.col("id") * 7919 % 8000).alias("timestamp"))
+    log.write.parquet(f"{tmp_path}/customer_events.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # this log is small enough for one file
+    try:
+        assert _assert_in_order(ingest.publish_events(spark, str(tmp_path)))["busy"] >= 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_backfills_replace_their_version(spark, sf001):
