@@ -4,7 +4,8 @@ Bad text has no end of kinds, so no examples of it are needed: the unlabelled te
 are a mixture of good and bad, and the share of good ones is estimated first.  The
 model minimises the non-negative unbiased risk: the loss of calling unlabelled
 texts bad, less the part that good texts have in it, never below zero, plus the
-loss of calling trusted texts good.
+loss of calling trusted texts good.  Each step of the minimisation adds up the
+derivatives over all unlabelled texts on Spark.
 
 The model adds a weight for each range of a text's measures (shares of symbols,
 capitals and repeats, word lengths), so scoring is one pass without a shuffle.
@@ -12,6 +13,7 @@ capitals and repeats, word lengths), so scoring is one pass without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.memory import release, text_parts
 from tessera.llm.words import Words, window_hashes, window_starts, words_of
+from tessera.session import materialize
 
 _CLASSES = [range(65, 91), range(97, 123), range(48, 58), range(128, 256), b"!", b"?", b".", b",", b"|", b"#*$%&<>", b"@/\\_=+~^", b"\n", b"'\"-:;()[]{}`"]
 MEASURES = len(_CLASSES) + 6
@@ -83,68 +86,132 @@ def _ranges(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack([np.searchsorted(e, rows[:, i], side="left") for i, e in enumerate(edges)])
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled ones.
+def estimate_prior(cuts: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray, n_trusted: int, n_unlabelled: int) -> float:
+    """Share of good texts among the unlabelled ones, from the shares of both that score above each of ``cuts``.
 
     Above any score, the unlabelled texts hold at least their good part, so the
     smallest ratio of the two shares bounds it; the margin keeps thin tails out.
     """
-    cuts = np.quantile(trusted, np.linspace(0.02, 0.9, 45))
-    above = lambda x: 1 - np.searchsorted(np.sort(x), cuts) / max(1, len(x))
-    margin = np.sqrt(np.log(20) / 2) * (1 / np.sqrt(len(trusted)) + 1 / np.sqrt(len(unlabelled)))
-    return float(np.clip(np.min((above(unlabelled) + margin) / np.maximum(above(trusted), 1e-9)) - margin, 0.01, 0.99))
-
-
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, ranges: int = 6, steps: int = 400) -> QualityModel:
-    """Model from the measures of trusted good and of unlabelled texts."""
-    every = np.concatenate([trusted, unlabelled])
-    edges = np.quantile(every, np.linspace(0, 1, ranges + 1)[1:-1], axis=0).T
-    place = lambda rows: _ranges(rows, edges) + np.arange(every.shape[1]) * ranges
-    good, mixed = place(trusted), place(unlabelled)
-
-    def train(gradient) -> np.ndarray:
-        w, mean, square = np.zeros(every.shape[1] * ranges + 1), 0.0, 0.0
-        for step in range(1, steps + 1):
-            p, u = (1 / (1 + np.exp(-(w[at].sum(axis=1) + w[-1]))) for at in (good, mixed))
-            on_good, on_mixed = gradient(p, u)
-            g = 1e-3 * w
-            for at, part in ((good, on_good), (mixed, on_mixed)):
-                g[:-1] += np.bincount(at.ravel(), weights=np.repeat(part, at.shape[1]), minlength=len(w) - 1)
-                g[-1] += part.sum()
-            mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
-            w = w - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        return w
+    margin = np.sqrt(np.log(20) / 2) * (1 / np.sqrt(n_trusted) + 1 / np.sqrt(n_unlabelled))
+    return float(np.clip(np.min((unlabelled + margin) / np.maximum(trusted, 1e-9)) - margin, 0.01, 0.99))
+
+
+def _columns(rows: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A column for each range of each measure, one where a text lies in it, and a last one of ones."""
+    at, width = _ranges(rows, edges), edges.shape[1] + 1
+    out = np.zeros((len(rows), at.shape[1] * width + 1))
+    out[np.arange(len(rows))[:, None], at + np.arange(at.shape[1]) * width] = 1
+    out[:, -1] = 1
+    return out
+
+
+def _bad_loss(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Sums over texts of the loss of calling them bad, with its first and second derivatives, in one row."""
+    f = x @ w
+    p = 1 / (1 + np.exp(-f))
+    return np.concatenate([[len(x), np.logaddexp(0, f).sum()], p @ x, ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
+
+
+class _Unlabelled:
+    """The measures of all unlabelled texts, of which only sums reach the driver."""
+
+    def __init__(self, measured: DataFrame, ranges: int):
+        self.rows = measured.select("m")
+        shares = [i / ranges for i in range(1, ranges)]
+        found = self.rows.agg(*[F.percentile_approx(F.col("m")[i], shares, 10_000) for i in range(MEASURES)]).first()
+        self.edges = np.array(found, dtype=np.float32)
+
+    def total(self, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum over all texts of ``of(columns)``, a row of numbers."""
+        edges = self.edges
+
+        def add(batches):
+            total = 0
+            for batch in batches:
+                for at in range(0, batch.num_rows, 4096):
+                    part = batch["m"].slice(at, 4096).flatten().to_numpy().reshape(-1, MEASURES)
+                    total = total + of(_columns(part, edges))
+            if not np.isscalar(total):
+                yield pa.record_batch({"v": pa.array([total], pa.list_(pa.float64()))})
+
+        sums = self.rows.mapInArrow(add, "v array<double>").select(F.posexplode("v").alias("place", "value"))
+        return np.array([v for _, v in sorted(sums.groupBy("place").agg(F.sum("value")).collect())])
+
+
+def _minimise(evaluate: Callable, size: int, ridge: float = 0.03, passes: int = 25) -> np.ndarray:
+    """Newton's method on ``evaluate(w)``: (loss, gradient, second derivatives, whether ``w`` is allowed)."""
+    best, w, step = (np.inf, np.zeros(size)), np.zeros(size), np.zeros(size)
+    for _ in range(passes):
+        loss, gradient, curvature, allowed = evaluate(w)
+        loss += ridge / 2 * w @ w
+        if not allowed or loss > best[0] + 1e-9:  # too far: half the way
+            step = step / 2
+            w = best[1] + step
+            if np.abs(step).max() < 1e-3:
+                break
+            continue
+        done = best[0] - loss < 1e-6
+        best = (loss, w)
+        if done:
+            break
+        step = -np.linalg.solve(curvature + ridge * np.eye(size), gradient + ridge * w)
+        w = w + step
+    return best[1]
+
+
+def fit(trusted: np.ndarray, unlabelled: _Unlabelled) -> QualityModel:
+    """Model from the measures of trusted good texts and of all unlabelled ones."""
+    good, size = _columns(trusted, unlabelled.edges), MEASURES * (unlabelled.edges.shape[1] + 1) + 1
+
+    def losses(w: np.ndarray):
+        """Mean losses of calling the trusted and the unlabelled texts bad, with their derivatives."""
+        for sums in (_bad_loss(good, w), unlabelled.total(lambda x: _bad_loss(x, w))):
+            mean = sums / sums[0]
+            yield mean[1], mean[2 : 2 + size], mean[2 + size :].reshape(size, size)
+
+    centre = good.mean(axis=0)
+
+    def apart(w: np.ndarray):
+        (a, da, dda), (b, db, ddb) = losses(w)
+        return a - centre @ w + b, da - centre + db, dda + ddb, True
 
     # Trusted against unlabelled first: the order of these scores gives the prior.
-    first = train(lambda p, u: ((p - 1) / len(p), u / len(u)))
-    prior = estimate_prior(first[good].sum(axis=1), first[mixed].sum(axis=1))
+    first = _minimise(apart, size)
+    scores = good @ first
+    cuts = np.quantile(scores, np.linspace(0.02, 0.9, 45))
+    above = lambda x, w=first: np.append((x @ w > cuts[:, None]).sum(axis=1), len(x)).astype(float)
+    counts = unlabelled.total(above)
+    prior = estimate_prior(cuts, above(good)[:-1] / len(good), counts[:-1] / counts[-1], len(good), int(counts[-1]))
 
-    def risk(p: np.ndarray, u: np.ndarray):
-        bad = -np.log1p(-np.minimum(u, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(p, 1 - 1e-12)).mean()
-        if bad < 0:  # the model has begun to learn single texts by heart: step back
-            return prior * p / len(p), -u / len(u)
-        return prior * ((p - 1) - p) / len(p), u / len(u)
+    def risk(w: np.ndarray):
+        (a, _, _), (b, db, ddb) = losses(w)
+        # The risk of bad texts, b - prior * a, may not fall below zero: the model would learn single texts by heart.
+        return b - prior * centre @ w, db - prior * centre, ddb, b >= prior * a
 
-    w = train(risk)
-    return QualityModel(edges, w[:-1].reshape(every.shape[1], ranges), float(w[-1]), prior)
+    w = _minimise(risk, size)
+    return QualityModel(unlabelled.edges, w[:-1].reshape(MEASURES, -1), float(w[-1]), prior)
 
 
-def fit_quality_model(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000) -> QualityModel | None:
-    """Model from ``trusted`` (ids of good texts) and ``docs``, from at most ``sample`` rows of each, chosen by a hash of the id.
+def fit_quality_model(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000, ranges: int = 8) -> QualityModel | None:
+    """Model from ``trusted`` (ids of good texts) and all texts of ``docs``, which count as unlabelled.
 
-    None if no trusted id has a text.
+    At most ``sample`` trusted texts are used, chosen by a hash of the id; ranges, prior
+    and risk come from every text.  None if no trusted id has a text.
     """
 
-    def rows(ids: DataFrame) -> np.ndarray:
-        chosen = ids.orderBy(F.xxhash64("id"), "id").limit(sample)  # at most ``sample`` ids, so small enough to broadcast
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id", "left_semi")
-        measure = lambda batches: (pa.record_batch({"m": pa.array(list(measures(b["text"])), pa.list_(pa.float32()))}) for b in batches)
-        found = texts.select("text").mapInArrow(measure, "m array<float>").toArrow()["m"].combine_chunks()
-        return found.flatten().to_numpy().reshape(-1, MEASURES)
+    def measure(texts: pa.Array) -> pa.Array:
+        try:
+            return pa.FixedSizeListArray.from_arrays(pa.array(measures(texts).reshape(-1)), MEASURES).cast(pa.list_(pa.float32()))
+        finally:
+            release()
 
-    present = docs.select(F.col(id_col).alias("id")).where("id is not null").distinct()
-    good = rows(trusted.select(F.col(trusted.columns[0]).alias("id")).join(present, "id", "left_semi").distinct())
-    return fit(good, rows(present)) if len(good) else None
+    text = F.col(f"`{text_col}`").cast("string")
+    measured = materialize(docs.select(F.col(f"`{id_col}`").alias("id"), F.arrow_udf(measure, "array<float>")(text).alias("m")))
+    ids = trusted.select(F.col(trusted.columns[0]).alias("id")).join(measured.select("id"), "id", "left_semi").distinct()
+    chosen = ids.orderBy(F.xxhash64("id"), "id").limit(sample)  # at most ``sample`` ids, so small enough to broadcast
+    good = measured.join(F.broadcast(chosen), "id", "left_semi").dropDuplicates(["id"]).select("m").toArrow()["m"].combine_chunks()
+    good = good.flatten().to_numpy().reshape(-1, MEASURES)
+    return fit(good, _Unlabelled(measured, ranges)) if len(good) else None
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text") -> DataFrame:

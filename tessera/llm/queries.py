@@ -84,11 +84,11 @@ def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the classifier's score; a quarter of the ids is held out from training, to measure it."""
+    """Per document: the classifier's score; the labels of a quarter of the ids are held out from training, to measure it."""
     held_out = lambda c: F.crc32(F.coalesce(F.col(c).cast("string"), F.lit(""))) % 4 == 2
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = _table(spark, data_dir, "labels").where("quality = 1").where(~held_out("doc_id")).select("doc_id")
-    model = fit_quality_model(docs.where(~held_out("doc_id")), trusted)
+    model = fit_quality_model(docs, trusted)
     scored = score_quality(docs, model).select("document.doc_id", held_out("document.doc_id").alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

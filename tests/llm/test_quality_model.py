@@ -11,7 +11,9 @@ from tessera.llm.quality_model import estimate_prior, fit_quality_model, score_q
 def test_prior_of_a_known_mixture():
     rng = np.random.default_rng(0)
     trusted, mixed = rng.normal(3, 1, 8000), np.concatenate([rng.normal(3, 1, 6000), rng.normal(-3, 1, 2000)])
-    assert estimate_prior(trusted, mixed) == pytest.approx(0.75, abs=0.03)
+    cuts = np.quantile(trusted, np.linspace(0.02, 0.9, 45))
+    above = lambda x: (x > cuts[:, None]).mean(axis=1)
+    assert estimate_prior(cuts, above(trusted), above(mixed), len(trusted), len(mixed)) == pytest.approx(0.75, abs=0.03)
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -23,6 +25,19 @@ def test_held_out_accuracy(spark, data_root):
     assert got[1] > 0.98 and got[0] > 0.9
 
 
+def test_every_unlabelled_text_counts(spark):
+    """Made-up texts, three in ten of them junk; few trusted ones are used, but all others."""
+    rng = np.random.default_rng(1)
+    word = lambda: "".join(rng.choice(list("abcdeimnorst"), rng.integers(2, 9)))
+    good = lambda: " ".join(word() for _ in range(rng.integers(30, 80))).capitalize() + "."
+    rows = [(i, "#$% | " * int(rng.integers(5, 40)) if i % 10 < 3 else good()) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_quality_model(docs, docs.where("doc_id % 10 = 5").select("doc_id"), sample=200)
+    assert model.prior == pytest.approx(0.7, abs=0.1)
+    wrong = score_quality(docs, model).where("(score >= 0.5) = (document.doc_id % 10 < 3)").count()
+    assert wrong < 30
+
+
 def test_no_trusted_texts_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (None, "", 5.0)], "doc_id long, text string, score double")
     model = fit_quality_model(docs, docs.select("doc_id").limit(0))
