@@ -20,7 +20,7 @@ from tessera.session import checkpoint_dir
 # Version of the stored table layouts (schemas, partitioning, stream state).  It
 # is part of every store path, so a layout change starts from fresh tables and
 # checkpoints instead of reading state written in an older layout.
-STORE_LAYOUT = "6"
+STORE_LAYOUT = "7"
 
 
 def store_root(spark: SparkSession, data_dir: str) -> str:
