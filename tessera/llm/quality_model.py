@@ -118,8 +118,10 @@ class _Unlabelled:
     def __init__(self, measured: DataFrame, ranges: int):
         self.rows = measured.select("m")
         shares = [i / ranges for i in range(1, ranges)]
-        found = self.rows.agg(*[F.percentile_approx(F.col("m")[i], shares, 10_000) for i in range(MEASURES)]).first()
-        self.edges = np.array(found, dtype=np.float32)
+        # A group for each measure, so that their summaries do not all meet in one task.
+        values = self.rows.select(F.posexplode("m").alias("measure", "value")).groupBy("measure")
+        found = sorted(values.agg(F.percentile_approx("value", shares, 1_000).alias("edges")).collect())
+        self.edges = np.array([r.edges for r in found], dtype=np.float32)
 
     def total(self, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum over all texts of ``of(columns)``, a row of numbers."""
