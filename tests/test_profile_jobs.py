@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 from datetime import timedelta
 
+from record_decoder import decode_event
 from rows import AS_OF, AS_OF_MS, DAY, HOUR, counters_df, event, events_df
 
 from tessera.functions.constants import POLICY_FEATURES
 from tessera.operators import bandit, campaigns, counters, reports
 from tessera.plans import decisions, ingest
 from tessera.sources import store
-from tessera.sources.broker import decode_event, encode_records
+from tessera.sources.broker import encode_records
 
 DECISION = "decision_id long, campaign_id string, account_id string, customer_id string, arm_chosen string, feature_snapshot string, created_at timestamp"
 REWARD = "decision_id long, account_id string, customer_id string, arm_chosen string, reward double, created_at timestamp"
