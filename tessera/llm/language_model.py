@@ -17,24 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import blocks as B
+from tessera.llm.memory import releasing
 from tessera.llm.words import mix, window_hashes, window_starts, words_of
 
-#: Keys keep 48 bits of each hash, enough to tell the n-grams of a bucket apart.
-_MASK = np.uint64(0xFFFF_FFFF_FFFF_0000)
+
+def _key_bits(blocks: int) -> int:
+    """Bits kept of each hash: enough that about one n-gram in a million shares its key, however many there are."""
+    return min(64, max(48, 40 + blocks.bit_length()))
 
 
 class _Block:
     """N-grams of a block of documents by order, as keys and places."""
 
-    def __init__(self, table: pa.Table, order: int):
+    def __init__(self, table: pa.Table, order: int, key_bits: int):
         self.words, self.order = words_of(table["text"]), order
+        mask = np.uint64((1 << 64) - (1 << 64 - key_bits))
         hashes = self.words.hashes(lower=True)
         self.doc = self.words.doc_of_word()
         self.at, self.found = [], []
         for n in range(1, order + 1):
             fits = window_starts(self.words.first, n)
             self.at.append(np.flatnonzero(fits))
-            self.found.append(np.maximum(mix(window_hashes(hashes, n)[fits] + np.uint64(n)) & _MASK, np.uint64(1 << 16)))
+            self.found.append(np.maximum(mix(window_hashes(hashes, n)[fits] + np.uint64(n)) & mask, np.uint64(1 << 16)))
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct n-grams and their counts; key 0 stands for all words."""
@@ -78,17 +82,19 @@ def score_fluency(docs: DataFrame, order: int = 3, factor: float = 0.4, id_col:
     count as separate documents.
     """
     blocks, n = B.in_blocks(docs.select(id_col, text_col), id_col, text_col, block_bytes)
-    by_block = blocks.groupBy("block")
+    by_block, key_bits = blocks.groupBy("block"), _key_bits(n)
 
+    @releasing
     def ask(key, table):
-        return B.request_rows(key[0].as_py(), *_Block(table, order).keys(), n)
+        return B.request_rows(key[0].as_py(), *_Block(table, order, key_bits).keys(), n)
 
+    @releasing
     def finish(key, table, counts):
-        block = _Block(table, order)
+        block = _Block(table, order, key_bits)
         total = block.scores(B.answers(counts, np.uint64), factor)
         return pa.table([table["id"], pa.array(block.words.counts, pa.int64()), pa.array(total)], names=["id", "n_words", "log_score"])
 
-    counts = B.combine(by_block.applyInArrow(ask, B.REQUEST), np.uint64, np.add.reduceat)
+    counts = B.combine(by_block.applyInArrow(ask, B.REQUEST), n, np.uint64, np.add.reduceat)
     out = by_block.cogroup(counts.groupBy("block")).applyInArrow(finish, "id long, n_words long, log_score double")
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return out.select(F.nullif(F.col("id"), F.lit(int(B.NO_ID))).alias("id"), "n_words", "log_score", mean.alias("mean_log_score"))

@@ -89,6 +89,11 @@ class _Block:
         return np.cumsum(cover)[:-1] > 0
 
 
+def _one_or_several(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """1 or 2 for each key, for one or for several documents, from such values of several blocks."""
+    return np.minimum(np.add.reduceat(values.astype(np.int64), starts), 2)
+
+
 def _cut(table: pa.Table, words: Words, removed: np.ndarray) -> pa.Array:
     """The texts without the removed words and the white space after each of them."""
     offsets = np.concatenate([[0], np.cumsum(pa.compute.fill_null(pa.compute.binary_length(table["text"]), 0).to_numpy())])
@@ -140,8 +145,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.table([table["rest"], text, pa.array(block.words.counts, pa.int64()), pa.array(n_removed, pa.int64())], names=["rest", "text", "n_words", "n_removed"])
 
     by_block = blocks.groupBy("block")
-    shared = B.combine(by_block.applyInArrow(ask_anchors, B.REQUEST), np.uint8, lambda v, at: np.add.reduceat(np.minimum(v, 2).astype(np.int64), at) > 1)
-    least = B.combine(by_block.cogroup(shared.groupBy("block")).applyInArrow(ask_windows, B.REQUEST), np.int64, np.minimum.reduceat)
+    shared = B.combine(by_block.applyInArrow(ask_anchors, B.REQUEST), n, np.uint8, lambda v, at: _one_or_several(v, at) > 1, _one_or_several)
+    least = B.combine(by_block.cogroup(shared.groupBy("block")).applyInArrow(ask_windows, B.REQUEST), n, np.int64, np.minimum.reduceat)
     told = shared.withColumn("step", F.lit(1)).unionByName(least.withColumn("step", F.lit(2)))
     rest = blocks.schema["rest"].dataType.simpleString()
     out = by_block.cogroup(told.groupBy("block")).applyInArrow(finish, f"rest {rest}, text string, n_words long, n_removed long")

@@ -272,8 +272,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         block.keep_classes(B.answers(told.filter(pa.array(steps == 1)), np.int64))
         return block.filed(B.answers(told.filter(pa.array(steps == 2)), np.uint32), percent)
 
-    least = B.combine(by_block.applyInArrow(ask_sets, B.REQUEST), np.int64, np.minimum.reduceat)
-    counts = B.combine(by_block.cogroup(least.groupBy("block")).applyInArrow(ask_shingles, B.REQUEST), np.uint32, np.add.reduceat)
+    least = B.combine(by_block.applyInArrow(ask_sets, B.REQUEST), n, np.int64, np.minimum.reduceat)
+    counts = B.combine(by_block.cogroup(least.groupBy("block")).applyInArrow(ask_shingles, B.REQUEST), n, np.uint32, np.add.reduceat)
     told = least.withColumn("step", F.lit(1)).unionByName(counts.withColumn("step", F.lit(2)))
     rows = materialize(by_block.cogroup(told.groupBy("block")).applyInArrow(file_classes, "id long, class long, n int, keys array<long>, bits binary, hashes binary"))
     filed = rows.where("size(keys) > 0")
