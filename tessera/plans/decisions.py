@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import to_epoch_ms, ts_lit
-from tessera.functions.constants import POLICY_FEATURES, SAMPLE_AS_OF
+from tessera.functions.constants import DAY_MS, POLICY_FEATURES, SAMPLE_AS_OF
 from tessera.operators import bandit, rewards
 from tessera.session import materialize
 from tessera.sources import store
@@ -143,14 +143,45 @@ def close_rewards(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> Dat
     return read_version(spark, path, as_of_ms, fresh, "close_rewards")
 
 
+def _settled_equations(spark: SparkSession, data_dir: str, samples: DataFrame, as_of_ms: int) -> DataFrame | None:
+    """Normal equations of all samples that are a day old at ``as_of``; None if no earlier refit left any to build on.
+
+    From then on a sample's weight no longer changes, so the sums of the last refit
+    before ``as_of`` are taken over and only samples since then are added.  The number of
+    samples in those sums is checked against the table's (which reads one column): if
+    samples have arrived late, all are summed anew.  The sums are stored in any case.
+    """
+    until = as_of_ms - DAY_MS
+    path = store.table_path(spark, data_dir, "sample_equations")
+    stored, last = store.read_if_any(spark, path), None
+    if stored is not None:
+        last = stored.filter(F.col("version_ms") < F.lit(as_of_ms)).agg(F.max("version_ms")).first()[0]
+    after = until if last is None else last - DAY_MS
+    stamp = F.col("timestamp")
+    before, now = samples.agg(*[F.count_if(stamp.isNull() | (stamp <= end)) for end in (after, until)]).first()
+    earlier = None if last is None else stored.filter(F.col("version_ms") == F.lit(last))
+    builds_on = earlier is not None and earlier.first()["samples_seen"] == before
+    if builds_on:
+        fresh = bandit.settled_equations(samples, until, after)
+        sums = bandit.added_equations(fresh, earlier.select(*fresh.columns))
+    else:
+        sums = bandit.settled_equations(samples, until)
+    stamped = sums.withColumn("samples_seen", F.lit(now)).withColumn("settled_at", ts_lit(as_of_ms))
+    append_version(stamped, path, "settled_at", "refit_policy")
+    return read_version(spark, path, as_of_ms, stamped, "refit_policy").select(*sums.columns) if builds_on else None
+
+
 def refit_policy(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
-    """Posterior update plus weight refit, persisted as the new policy table."""
+    """Posterior update plus weight refit, persisted as the new policy table.
+
+    A refit reads the samples since the one before; older ones are in stored sums.
+    """
     policy = _policy(spark, data_dir)
     arms = bandit.read_policy(policy)
     posterior = bandit.update_posteriors(policy, read_table(spark, data_dir, "reward_log"), arms).select("arm", "alpha", "beta")
-    refit = bandit.refit_weights(policy, read_table(spark, data_dir, "training_samples"), to_epoch_ms(as_of)).select(
-        "arm", "arm_order", "weights"
-    )
+    samples, as_of_ms = read_table(spark, data_dir, "training_samples"), to_epoch_ms(as_of)
+    settled = _settled_equations(spark, data_dir, samples, as_of_ms)
+    refit = bandit.refit_weights(policy, samples, as_of_ms, settled=settled).select("arm", "arm_order", "weights")
     new_policy = refit.join(posterior, "arm").select("arm", "arm_order", "weights", "alpha", "beta")
     return _store_policy(spark, data_dir, new_policy, as_of)
 

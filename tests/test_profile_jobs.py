@@ -81,6 +81,38 @@ def test_learning_cycle_is_repeatable_and_feeds_later_decisions(spark, tmp_path)
     assert {r["alpha"] for r in decisions.current_policy(spark, folder, AS_OF).collect()} == {1.0, 2.0}
 
 
+def test_refits_add_new_samples_to_stored_sums(spark, tmp_path):
+    schema = "arm string, features array<double>, reward double, timestamp long"
+    policy = spark.createDataFrame([("mail", 0, [0.5] * 8, 1.0, 1.0), ("none", 1, [0.1] * 8, 1.0, 1.0)], POLICY)
+
+    def sample(i, age, arm="mail", reward=None):
+        return (arm, [float((i * k) % 7) for k in range(1, 9)], float(i % 3) if reward is None else reward, age if age is None else AS_OF_MS - age)
+
+    def refit(samples, days, read=None):
+        """Weights of the job at ``days`` after the sample time, and of a refit over all ``samples``."""
+        folder = tmp_path / "tables"
+        policy.write.mode("overwrite").parquet(f"{folder}/bandit_policy.parquet")
+        spark.createDataFrame([], REWARD).write.mode("overwrite").parquet(f"{folder}/reward_log.parquet")
+        spark.createDataFrame(read or samples, schema).write.mode("overwrite").parquet(f"{folder}/training_samples.parquet")
+        at = AS_OF + timedelta(days=days)
+        got = {r["arm"]: r["weights"] for r in decisions.refit_policy(spark, str(folder), at).collect()}
+        whole = bandit.refit_weights(policy, spark.createDataFrame(samples, schema), AS_OF_MS + days * DAY).collect()
+        return got, {r["arm"]: r["weights"] for r in whole}
+
+    def same(pair):
+        return all(abs(a - b) < 1e-9 for arm in ("mail", "none") for a, b in zip(pair[0][arm], pair[1][arm], strict=True))
+
+    # One sample each without a time, exactly a day old, of no arm, and with too few features.
+    rows = [sample(i, i * 5 * HOUR) for i in range(12)] + [sample(13, None), sample(14, DAY), sample(15, DAY, None), ("mail", [1.0], 1.0, AS_OF_MS - DAY)]
+    assert same(refit(rows, 0))
+    assert same(refit(rows, 0))  # again at the same instant
+    rows += [sample(20 + i, -i * 6 * HOUR, "none") for i in range(1, 5)]
+    settled = [(arm, [9.0] * 8, reward, at) if at and at <= AS_OF_MS - DAY and arm else (arm, x, reward, at) for arm, x, reward, at in rows]
+    assert same(refit(rows, 1, [(a, x if len(o[1]) == 8 else o[1], r, t) for (a, x, r, t), o in zip(settled, rows, strict=True)]))  # old samples are not read again
+    rows.append(sample(30, 9 * DAY))  # arrives late
+    assert same(refit(rows, 2))
+
+
 def test_profiles_rebuilt_from_events(spark, tmp_path):
     rows = [event("purchase_made", 40 * DAY, "old", "a", campaign="x", amount=20.0)]
     rows += [event("purchase_made", DAY, "new", "a", amount=3000.0), event("email_opened", 2 * HOUR, "new", "a")]
