@@ -23,9 +23,19 @@ def _features(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     return load_features(read_table(spark, data_dir, "feature_store"), as_of)
 
 
-def _audience(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+def _of_customers(table: DataFrame, customers: list[str] | None) -> DataFrame:
+    """Rows of the customers asked for, or all; the filter reaches the scan."""
+    return table if customers is None else table.filter(F.col("customer_id").isin(customers))
+
+
+def _campaigns(spark: SparkSession, data_dir: str, account: str | None) -> DataFrame:
+    table = read_table(spark, data_dir, "campaigns")
+    return table if account is None else table.filter(F.col("account_id") == account)
+
+
+def _audience(spark: SparkSession, data_dir: str, as_of, account: str | None = None) -> DataFrame:
     return campaigns.campaign_audience(
-        read_table(spark, data_dir, "campaigns"),
+        _campaigns(spark, data_dir, account),
         read_table(spark, data_dir, "segment_membership"),
         _features(spark, data_dir, as_of),
         read_table(spark, data_dir, "decision_log"),
@@ -63,11 +73,14 @@ def schedule_actions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
     return _actions(spark, data_dir, as_of)
 
 
-def campaign_summary(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
-    """Targeted, scheduled, excluded and per-arm counts per campaign, from one pass over the audience."""
-    audience = materialize(_audience(spark, data_dir, as_of))
+def campaign_summary(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, account: str | None = None) -> DataFrame:
+    """Targeted, scheduled, excluded and per-arm counts per campaign, or per campaign of one account.
+
+    They come from one pass over the audience.
+    """
+    audience = materialize(_audience(spark, data_dir, as_of, account))
     return campaigns.campaign_summary(
-        read_table(spark, data_dir, "campaigns"), audience, _actions(spark, data_dir, as_of, audience)
+        _campaigns(spark, data_dir, account), audience, _actions(spark, data_dir, as_of, audience)
     )
 
 
@@ -162,9 +175,9 @@ def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_changes(read_table(spark, data_dir, "segment_membership"))
 
 
-def customer_scores(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) -> DataFrame:
-    """The three scores of every unexpired feature vector."""
-    return reports.customer_scores(_features(spark, data_dir, as_of))
+def customer_scores(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, customers: list[str] | None = None) -> DataFrame:
+    """The three scores of every unexpired feature vector, or of those of some customers."""
+    return reports.customer_scores(_of_customers(_features(spark, data_dir, as_of), customers))
 
 
 def list_customers(
@@ -174,14 +187,16 @@ def list_customers(
     return reports.list_customers(_features(spark, data_dir, as_of), search, page, page_size)
 
 
-def customer_activity(spark: SparkSession, data_dir: str, page: int = 1, page_size: int = 20) -> DataFrame:
-    """First page of each profile's current counters."""
-    return reports.customer_activity(read_table(spark, data_dir, "customer_counters"), page, page_size)
+def customer_activity(
+    spark: SparkSession, data_dir: str, page: int = 1, page_size: int = 20, customers: list[str] | None = None
+) -> DataFrame:
+    """First page of the current counters of each profile, or of those of some customers."""
+    return reports.customer_activity(_of_customers(read_table(spark, data_dir, "customer_counters"), customers), page, page_size)
 
 
-def decision_history(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Newest decisions per profile with rewards."""
-    return reports.decision_history(read_table(spark, data_dir, "decision_log"), read_table(spark, data_dir, "reward_log"), limit)
+def decision_history(spark: SparkSession, data_dir: str, limit: int = 20, customers: list[str] | None = None) -> DataFrame:
+    """Newest decisions with rewards of each profile, or of those of some customers."""
+    return reports.decision_history(_of_customers(read_table(spark, data_dir, "decision_log"), customers), read_table(spark, data_dir, "reward_log"), limit)
 
 
 def customer_profiles(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, customers: list[str] | None = None) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
 from rows import AS_OF
 
 from tessera.operators import campaigns, reports
+from tessera.plans import campaigns as jobs
+from tessera.sources.tables import read_table
 
 MEMBERSHIP = "account_id string, customer_id string, segment_name string, in_segment int, evaluated_at timestamp"
 CAMPAIGNS = ("campaign_id string, account_id string, objective string, target_segments array<string>, exclusion_days int, "
@@ -64,3 +67,25 @@ def test_suppression_is_exactly_churned_and_filters_by_account(spark):
     )
     assert sorted(map(tuple, campaigns.suppression_list(features).collect())) == [("m", "c1"), ("n", "c3")]
     assert [tuple(r) for r in campaigns.suppression_list(features, account="n").collect()] == [("n", "c3")]
+
+
+@pytest.mark.parametrize(
+    "job, column, option",
+    [
+        (jobs.customer_scores, "customer_id", "customers"),
+        (jobs.customer_activity, "customer_id", "customers"),
+        (jobs.decision_history, "customer_id", "customers"),
+        (jobs.campaign_summary, "account_id", "account"),
+    ],
+)
+def test_lookups_equal_the_rows_of_the_whole_result(spark, data_root, job, column, option):
+    folder = f"{data_root}/sf0.001"
+    whole = job(spark, folder).collect()
+    if column not in whole[0]:
+        accounts = {r["campaign_id"]: r["account_id"] for r in read_table(spark, folder, "campaigns").collect()}
+        owner = lambda row: accounts[row["campaign_id"]]
+    else:
+        owner = lambda row: row[column]
+    wanted = owner(whole[len(whole) // 2])
+    got = job(spark, folder, **{option: [wanted] if option == "customers" else wanted}).collect()
+    assert sorted(map(repr, got)) == sorted(repr(r) for r in whole if owner(r) == wanted)
