@@ -4,8 +4,8 @@ A campaign targets segments of one account.  The audience is the current
 positive verdicts of those segments, each profile tagged with the first
 exclusion reason that applies (suppressed, recently contacted, recent
 purchaser) or none.  Everything is expressed as joins on (account, customer)
-keys and per-profile aggregates, so it scales with the membership table; the
-campaign table is only expanded by its own target lists.
+keys and per-profile aggregates, so what is shuffled grows with the membership
+table and the decision log, not with campaigns times customers.
 """
 
 from __future__ import annotations
@@ -72,31 +72,53 @@ def suppression_list(features: DataFrame, account: str | None = None) -> DataFra
     return out.select(*PROFILE).distinct()
 
 
-def campaign_audience(
-    campaigns: DataFrame, membership: DataFrame, features: DataFrame, decisions: DataFrame, as_of
-) -> DataFrame:
-    """Audience rows per campaign with the first exclusion reason, or null when eligible.
+def _campaign_rules(campaigns: DataFrame) -> DataFrame:
+    """Target segments and exclusion settings of every campaign with targets."""
+    targets = campaign_targets(campaigns).groupBy("campaign_id", "account_id").agg(
+        F.array_sort(F.collect_set("segment_name")).alias("targets")
+    )
+    return targets.join(campaigns.select("campaign_id", "exclusion_days", "exclude_recent_purchasers"), "campaign_id")
 
-    ``features`` are loaded feature vectors (for suppression).
-    """
-    as_of_ms = to_epoch_ms(as_of)
-    current = latest_segment_verdicts(membership)
-    positive = current.filter(F.col("in_segment") == 1)
-    # Campaign targets are few; broadcasting them keeps the verdicts of a large
-    # account from landing in one shuffle partition keyed by (account, segment).
-    members = (
-        positive.join(broadcast_if_small(campaign_targets(campaigns)), ["account_id", "segment_name"])
-        .select("campaign_id", *PROFILE)
-        .distinct()
+
+def _member_profiles(membership: DataFrame, features: DataFrame, decisions: DataFrame, as_of_ms: int) -> DataFrame:
+    """Every profile that is in a segment: its segments and what may exclude it, in one row."""
+    segments = (
+        latest_segment_verdicts(membership)
+        .filter(F.col("in_segment") == 1)
+        .groupBy(*PROFILE)
+        .agg(F.collect_set("segment_name").alias("segments"))
     )
     suppressed = suppression_list(features).withColumn("suppressed", F.lit(True))
     last_contact = decisions.filter(F.col("created_at") <= ts_lit(as_of_ms)).groupBy(*PROFILE).agg(
         F.max("created_at").alias("last_contact_at")
     )
-    purchasers = positive.filter(F.col("segment_name") == "recent_purchasers").select(*PROFILE).withColumn(
-        "recent_purchaser", F.lit(True)
-    )
-    settings = campaigns.select("campaign_id", "exclusion_days", "exclude_recent_purchasers")
+    return segments.join(suppressed, PROFILE, "left").join(last_contact, PROFILE, "left")
+
+
+def campaign_audience(
+    campaigns: DataFrame,
+    membership: DataFrame,
+    features: DataFrame,
+    decisions: DataFrame,
+    as_of,
+    decided_only: bool = False,
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """Audience rows per campaign with the first exclusion reason, or null when eligible.
+
+    ``features`` are loaded feature vectors (for suppression).  With ``decided_only``,
+    only members for whom their campaign has made a decision.  ``details`` holds at most
+    one row per profile, whose further columns its audience rows get.
+
+    An account's campaigns times its customers may be far more rows than any table
+    holds.  So all shuffles are of single profiles, and these meet the campaigns last.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    profiles = _member_profiles(membership, features, decisions, as_of_ms)
+    more = []
+    if details is not None:
+        more = [c for c in details.columns if c not in PROFILE]
+        profiles = profiles.join(details, PROFILE, "left")
     cutoff = ts_lit(as_of_ms) - F.make_dt_interval(F.col("exclusion_days"))
     reason = (
         F.when(F.coalesce(F.col("suppressed"), F.lit(False)), F.lit("suppressed"))
@@ -106,17 +128,27 @@ def campaign_audience(
         )
         .when(
             F.coalesce(F.col("exclude_recent_purchasers"), F.lit(False))
-            & F.coalesce(F.col("recent_purchaser"), F.lit(False)),
+            & F.array_contains("segments", "recent_purchasers"),
             F.lit("recent_purchaser"),
         )
+        .alias("reason")
     )
-    return (
-        members.join(broadcast_if_small(settings), "campaign_id")
-        .join(suppressed, PROFILE, "left")
-        .join(last_contact, PROFILE, "left")
-        .join(purchasers, PROFILE, "left")
-        .select("campaign_id", *PROFILE, reason.alias("reason"))
-    )
+    rules = _campaign_rules(campaigns)
+    targeted = F.arrays_overlap("segments", "targets")
+    if decided_only:
+        decided = profiles.join(decisions.select("campaign_id", *PROFILE).distinct(), PROFILE)
+        members = decided.join(broadcast_if_small(rules), ["campaign_id", "account_id"]).filter(targeted)
+        return members.select("campaign_id", *PROFILE, reason, *more)
+    # Campaigns with the same rules have the same audience.
+    settings = ["account_id", "targets", "exclusion_days", "exclude_recent_purchasers"]
+    alike = rules.groupBy(*settings).agg(F.collect_list("campaign_id").alias("campaign_ids"))
+    # Each profile becomes many rows, so even a few megabytes of profiles go to all tasks.
+    # In the order of PROFILE the keys would match the joins above, and Spark would leave
+    # the exchange out and merge its small partitions.
+    tasks = 4 * profiles.sparkSession.sparkContext.defaultParallelism
+    members = profiles.repartition(tasks, "customer_id", "account_id").join(broadcast_if_small(alike), "account_id").filter(targeted)
+    rows = members.select("campaign_ids", *PROFILE, reason, *more)
+    return rows.select(F.explode("campaign_ids").alias("campaign_id"), *PROFILE, "reason", *more)
 
 
 def campaign_decisions(decisions: DataFrame) -> DataFrame:
@@ -129,19 +161,26 @@ def campaign_decisions(decisions: DataFrame) -> DataFrame:
     )
 
 
-def schedule_actions(audience: DataFrame, campaigns: DataFrame, decisions: DataFrame, features: DataFrame) -> DataFrame:
+def vip_profiles(features: DataFrame) -> DataFrame:
+    """Profiles of the top value tier, flagged ``vip``."""
+    return features.filter(F.col("clv_tier") == "vip").select(*PROFILE).distinct().withColumn("vip", F.lit(True))
+
+
+def schedule_actions(
+    audience: DataFrame, campaigns: DataFrame, decisions: DataFrame | None = None, features: DataFrame | None = None
+) -> DataFrame:
     """One action per eligible audience row from its campaign decision.
 
     ``no_send`` is dropped; discount arms are withheld from VIP profiles of
-    campaigns that ask for it.
+    campaigns that ask for it.  Without ``decisions`` and ``features``, the audience rows
+    themselves carry their decision (``decision_id``, ``arm``) and ``vip``.
     """
-    eligible = audience.filter(F.col("reason").isNull()).select("campaign_id", *PROFILE)
-    vip = features.filter(F.col("clv_tier") == "vip").select(*PROFILE).distinct().withColumn("vip", F.lit(True))
-    joined = (
-        eligible.join(campaign_decisions(decisions), ["campaign_id", *PROFILE])
-        .join(campaigns.select("campaign_id", "exclude_vip"), "campaign_id")
-        .join(vip, PROFILE, "left")
-    )
+    joined = audience.filter(F.col("reason").isNull())
+    if decisions is not None:
+        joined = joined.select("campaign_id", *PROFILE).join(campaign_decisions(decisions), ["campaign_id", *PROFILE])
+    if features is not None:
+        joined = joined.join(vip_profiles(features), PROFILE, "left")
+    joined = joined.join(broadcast_if_small(campaigns.select("campaign_id", "exclude_vip")), "campaign_id")
     withheld = (
         F.coalesce(F.col("exclude_vip"), F.lit(False))
         & F.coalesce(F.col("vip"), F.lit(False))

@@ -14,7 +14,7 @@ from tessera.session import materialize
 from tessera.sources import store
 from tessera.sources.feature_store import load_features, policy_inputs
 from tessera.sources.tables import events, read_table
-from tessera.sources.versioned import append_version, read_version
+from tessera.sources.versioned import append_version, latest_segment_verdicts
 
 DEFAULT_SEED = 42
 
@@ -117,34 +117,44 @@ def run_campaign_decisions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_O
     """
     as_of_ms = to_epoch_ms(as_of)
     camp = read_table(spark, data_dir, "campaigns")
-    audience = _audience(spark, data_dir, as_of)
-    eligible = audience.filter(F.col("reason").isNull()).select("campaign_id", "account_id", "customer_id")
-    fs = read_table(spark, data_dir, "feature_store")
-    inputs = policy_inputs(fs, as_of, POLICY_FEATURES)
+    membership = read_table(spark, data_dir, "segment_membership")
+    features = _features(spark, data_dir, as_of)
+    choices = materialize(
+        _profile_choices(spark, data_dir, membership, as_of, seed).join(campaigns.vip_profiles(features), campaigns.PROFILE, "left")
+    )
+    audience = campaigns.campaign_audience(
+        camp, membership, features, read_table(spark, data_dir, "decision_log"), as_of, details=choices
+    ).withColumn("decision_id", F.abs(F.xxhash64(F.lit(as_of_ms), "campaign_id", "account_id", "customer_id")))
+    decisions = audience.filter(F.col("reason").isNull()).select(
+        "decision_id",
+        "campaign_id",
+        "account_id",
+        "customer_id",
+        F.col("arm").alias("arm_chosen"),
+        "feature_snapshot",
+        F.timestamp_millis(F.lit(as_of_ms)).alias("created_at"),
+    )
+    append_version(decisions, store.table_path(spark, data_dir, "decision_log"), "created_at", "run_campaign_decisions")
+    return campaigns.schedule_actions(audience, camp)
+
+
+def _profile_choices(spark: SparkSession, data_dir: str, membership: DataFrame, as_of, seed: int) -> DataFrame:
+    """The arm that the current policy chooses for each profile in a segment, with its feature snapshot.
+
+    The choice depends on the profile alone, so it is made once for all campaigns.
+    """
     arms = bandit.read_policy(current_policy(spark, data_dir, as_of))
+    members = latest_segment_verdicts(membership).filter(F.col("in_segment") == 1).select(*campaigns.PROFILE).distinct()
+    inputs = policy_inputs(read_table(spark, data_dir, "feature_store"), as_of, POLICY_FEATURES)
     # Profiles without an unexpired vector are scored on zero features.
-    scored_inputs = eligible.join(inputs, ["account_id", "customer_id"], "left").withColumn(
+    scored_inputs = members.join(inputs, campaigns.PROFILE, "left").withColumn(
         "x", F.coalesce(F.col("x"), F.array(*[F.lit(0.0) for _ in POLICY_FEATURES]))
     )
     snapshot = F.to_json(F.struct(*[F.col("x")[i].alias(name) for i, name in enumerate(POLICY_FEATURES)]))
-    with_snapshot = scored_inputs.withColumn("feature_snapshot", snapshot)
-    decisions = (
-        bandit.decide(with_snapshot, arms, seed, keep=("campaign_id", "feature_snapshot"))
-        .select(
-            F.abs(F.xxhash64(F.lit(as_of_ms), "campaign_id", "account_id", "customer_id")).alias("decision_id"),
-            "campaign_id",
-            "account_id",
-            "customer_id",
-            F.col("arm").alias("arm_chosen"),
-            "feature_snapshot",
-            F.timestamp_millis(F.lit(as_of_ms)).alias("created_at"),
-        )
-    )
-    path = store.table_path(spark, data_dir, "decision_log")
-    append_version(decisions, path, "created_at", "run_campaign_decisions")
-    logged = read_version(spark, path, as_of_ms, decisions, "run_campaign_decisions")
-    vip = load_features(fs, as_of).filter(F.col("clv_tier") == "vip").select("account_id", "customer_id").distinct()
-    return campaigns.schedule_actions(audience, camp, logged, vip.withColumn("clv_tier", F.lit("vip")))
+    choices = bandit.decide(scored_inputs.withColumn("feature_snapshot", snapshot), arms, seed, keep=("feature_snapshot",))
+    # A profile whose vector is stored more than once still gets one decision.
+    one = choices.groupBy(*campaigns.PROFILE).agg(F.max(F.struct("arm", "feature_snapshot")).alias("c"))
+    return one.select(*campaigns.PROFILE, "c.arm", "c.feature_snapshot")
 
 
 # ---- reports ----------------------------------------------------------------------------

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 from rows import AS_OF
+from shuffles import shuffled_rows
 
 from tessera.operators import campaigns, reports
 from tessera.plans import campaigns as jobs
@@ -89,3 +90,45 @@ def test_lookups_equal_the_rows_of_the_whole_result(spark, data_root, job, colum
     wanted = owner(whole[len(whole) // 2])
     got = job(spark, folder, **{option: [wanted] if option == "customers" else wanted}).collect()
     assert sorted(map(repr, got)) == sorted(repr(r) for r in whole if owner(r) == wanted)
+
+
+MANY = 60
+
+
+@pytest.fixture(scope="module")
+def many_campaigns(spark, tmp_path_factory):
+    """Tables of one account whose ``MANY`` campaigns all target its ``MANY`` customers, with a decision for each customer."""
+    folder = str(tmp_path_factory.mktemp("many"))
+    t, names = AS_OF - timedelta(days=20), [f"c{i}" for i in range(MANY)]
+    tables = {
+        "campaigns": ([(f"k{i}", "m", "win_back", [], 3, False, False) for i in range(MANY)], CAMPAIGNS),
+        "segment_membership": ([("m", c, "at_risk", 1, t) for c in names], MEMBERSHIP),
+        "decision_log": ([(i, f"k{i}", "m", c, "sms_nudge", "{}", t) for i, c in enumerate(names)], DECISIONS),
+        "reward_log": ([(i, 1.0, t) for i in range(MANY)], "decision_id bigint, reward double, created_at timestamp"),
+        "feature_store": (
+            [(f"customer:m:{c}", [("lifecycle_state", "churned" if c == "c0" else "active")], AS_OF + timedelta(days=1)) for c in names],
+            "redis_key string, fields array<struct<name string, value string>>, expires_at timestamp",
+        ),
+        "bandit_policy": ([("sms_nudge", 0, [0.0] * 8, 1.0, 1.0)], "arm string, arm_order int, weights array<double>, alpha double, beta double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        (jobs.run_campaign_decisions, MANY * (MANY - 1)),
+    ],
+)
+def test_shuffles_grow_with_customers_not_with_customers_times_campaigns(spark, many_campaigns, job, rows):
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in limits:  # as for tables too large to broadcast
+        spark.conf.set(name, "-1")
+    try:
+        found, shuffled = shuffled_rows(job(spark, many_campaigns))
+        assert found == rows and shuffled < 20 * MANY
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
