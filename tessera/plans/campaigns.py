@@ -33,19 +33,20 @@ def _campaigns(spark: SparkSession, data_dir: str, account: str | None) -> DataF
     return table if account is None else table.filter(F.col("account_id") == account)
 
 
-def _audience(spark: SparkSession, data_dir: str, as_of, account: str | None = None) -> DataFrame:
+def _audience(spark: SparkSession, data_dir: str, as_of, account: str | None = None, decided_only: bool = False) -> DataFrame:
     return campaigns.campaign_audience(
         _campaigns(spark, data_dir, account),
         read_table(spark, data_dir, "segment_membership"),
         _features(spark, data_dir, as_of),
         read_table(spark, data_dir, "decision_log"),
         as_of,
+        decided_only,
     )
 
 
-def _actions(spark: SparkSession, data_dir: str, as_of, audience: DataFrame | None = None) -> DataFrame:
+def _actions(spark: SparkSession, data_dir: str, as_of, account: str | None = None) -> DataFrame:
     return campaigns.schedule_actions(
-        audience if audience is not None else _audience(spark, data_dir, as_of),
+        _audience(spark, data_dir, as_of, account, decided_only=True),
         read_table(spark, data_dir, "campaigns"),
         read_table(spark, data_dir, "decision_log"),
         _features(spark, data_dir, as_of),
@@ -80,7 +81,7 @@ def campaign_summary(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, acc
     """
     audience = materialize(_audience(spark, data_dir, as_of, account))
     return campaigns.campaign_summary(
-        _campaigns(spark, data_dir, account), audience, _actions(spark, data_dir, as_of, audience)
+        _campaigns(spark, data_dir, account), audience, _actions(spark, data_dir, as_of, account)
     )
 
 

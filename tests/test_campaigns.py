@@ -120,6 +120,7 @@ def many_campaigns(spark, tmp_path_factory):
     "job, rows",
     [
         (jobs.run_campaign_decisions, MANY * (MANY - 1)),
+        (jobs.campaign_outcomes, MANY - 1),
     ],
 )
 def test_shuffles_grow_with_customers_not_with_customers_times_campaigns(spark, many_campaigns, job, rows):
