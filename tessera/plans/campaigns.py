@@ -75,13 +75,11 @@ def schedule_actions(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF) ->
 
 
 def campaign_summary(spark: SparkSession, data_dir: str, as_of=SAMPLE_AS_OF, account: str | None = None) -> DataFrame:
-    """Targeted, scheduled, excluded and per-arm counts per campaign, or per campaign of one account.
-
-    They come from one pass over the audience.
-    """
-    audience = materialize(_audience(spark, data_dir, as_of, account))
+    """Targeted, scheduled, excluded and per-arm counts per campaign, or per campaign of one account."""
     return campaigns.campaign_summary(
-        _campaigns(spark, data_dir, account), audience, _actions(spark, data_dir, as_of, account)
+        _campaigns(spark, data_dir, account),
+        _audience(spark, data_dir, as_of, account),
+        _actions(spark, data_dir, as_of, account),
     )
 
 
