@@ -120,6 +120,7 @@ def many_campaigns(spark, tmp_path_factory):
     "job, rows",
     [
         (jobs.run_campaign_decisions, MANY * (MANY - 1)),
+        (jobs.campaign_audience, MANY * MANY),
         (jobs.schedule_actions, MANY - 1),
         (jobs.campaign_summary, 4 * MANY),
         (jobs.campaign_outcomes, MANY - 1),
