@@ -18,12 +18,18 @@ from tessera.functions.constants import DAY_MS
 from tessera.operators.counters import event_parts
 from tessera.sources.store import read_if_any
 
-#: Parts of the keys.  Each is one file per batch.
+#: Parts of the keys.  Each is one file per batch, or several if it has many rows.
 PARTS = 16
 MERGE_EVERY = 20
+#: About how many rows one task sorts or adds up, so that its memory does not grow with a batch.
+TASK_ROWS = 400_000
 _SUMS = ("events", "amounts", "units")
 
 
+def _tasks(rows: int) -> int:
+    return max(1, -(-rows // TASK_ROWS))
+
+
 class DayTotals:
     """Stored events and their totals by day, for counters of ``keys``.
 
@@ -41,11 +47,19 @@ class DayTotals:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path)
 
     def _by_day(self, parts: DataFrame) -> DataFrame:
-        day = (F.floor(F.col("timestamp") / DAY_MS) * DAY_MS).cast("bigint").alias("timestamp")
-        sums = [F.sum(c).cast("decimal(38,0)" if c == "units" else "bigint").alias(c) for c in _SUMS]
-        totals = parts.groupBy(*self.columns, day).agg(*sums)
+        """Totals by day, in file order; a part with many rows is dealt out to several tasks and files."""
         part = F.pmod(F.xxhash64(*self.keys), F.lit(PARTS)).cast("int")
-        return totals.withColumn("part", part).repartition("part").sortWithinPartitions("part", "timestamp")
+        sizes = {r.part: r["count"] for r in parts.groupBy(part.alias("part")).count().collect()}  # at most PARTS numbers
+        slices = [_tasks(sizes.get(p, 0)) for p in range(PARTS)]
+        first = [sum(sizes.get(q, 0) for q in range(p)) // TASK_ROWS for p in range(PARTS)]
+        days = parts.withColumn("timestamp", (F.floor(F.col("timestamp") / DAY_MS) * DAY_MS).cast("bigint"))
+        sums = [F.sum(c).cast("decimal(38,0)" if c == "units" else "bigint").alias(c) for c in _SUMS]
+        group = [*self.columns, "timestamp"]
+        totals = days.repartition(_tasks(sum(sizes.values())), *group).groupBy(*group).agg(*sums).withColumn("part", part)
+        of_part = lambda numbers: F.element_at(F.array(*map(F.lit, numbers)), F.col("part") + 1)
+        task = of_part(first) + F.pmod(F.xxhash64("customer_id", "timestamp"), of_part(slices))
+        count = max(f + n for f, n in zip(first, slices))
+        return totals.repartitionById(count, task.cast("int")).sortWithinPartitions("part", "timestamp")
 
     def add(self, events: DataFrame, batch_id: int, once_per_id: bool = False) -> DataFrame:
         """Store a batch of events; returns the keys that it holds."""
@@ -53,7 +67,8 @@ class DayTotals:
         if once_per_id:
             parts = self._new_ids(events, batch_id)
         # Ordered by time, so that a reader of some hours skips all other row groups.
-        self._write(parts.sortWithinPartitions("timestamp"), self.events_path, batch_id)
+        dealt = parts.repartition(_tasks(events.count()), "customer_id", "timestamp")
+        self._write(dealt.sortWithinPartitions("timestamp"), self.events_path, batch_id)
         stored = read_if_any(self.spark, self.events_path)
         if stored is None:
             return parts.select(*self.keys).limit(0)

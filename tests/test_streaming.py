@@ -6,6 +6,7 @@ import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from compare import diff
 from rows import AS_OF, DAY, EVENT_SCHEMA, HOUR, event, events_df
 
@@ -91,6 +92,21 @@ def test_account_stream_equals_batch(spark, sf001, tmp_path):
     assert not only_stream and not only_batch
 
 
+@pytest.mark.parametrize("keys", [["account_id"]])
+def test_no_task_sorts_a_whole_batch_or_account(spark, tmp_path, monkeypatch, keys):
+    from pyspark.sql import functions as F
+
+    from tessera.streaming import day_totals
+
+    monkeypatch.setattr(day_totals, "TASK_ROWS", 50, raising=False)
+    batch = events_df(spark, [event("email_opened", i * HOUR, f"c{i}") for i in range(600)]).coalesce(1)
+    totals = day_totals.DayTotals(spark, str(tmp_path), keys, [], 0)
+    totals.add(batch, 0)
+    for path in (totals.events_path, totals.totals_path):  # a file holds what one task sorted, or one part of it
+        files = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
+        assert sum(r["count"] for r in files) == 600 and max(r["count"] for r in files) <= 100
+
+
 def test_profile_refresh_stream_matches_batch_evaluation(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
