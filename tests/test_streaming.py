@@ -92,7 +92,7 @@ def test_account_stream_equals_batch(spark, sf001, tmp_path):
     assert not only_stream and not only_batch
 
 
-@pytest.mark.parametrize("keys", [["account_id"]])
+@pytest.mark.parametrize("keys", [["account_id"], ["account_id", "customer_id"]])
 def test_no_task_sorts_a_whole_batch_or_account(spark, tmp_path, monkeypatch, keys):
     from pyspark.sql import functions as F
 
