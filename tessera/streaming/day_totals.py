@@ -23,11 +23,13 @@ PARTS = 16
 MERGE_EVERY = 20
 #: About how many rows one task sorts or adds up, so that its memory does not grow with a batch.
 TASK_ROWS = 400_000
+#: Up to this many tasks, Spark deals rows out file by file; for more it first gathers a whole input split in memory.
+MOST_TASKS = 200
 _SUMS = ("events", "amounts", "units")
 
 
 def _tasks(rows: int) -> int:
-    return max(1, -(-rows // TASK_ROWS))
+    return min(MOST_TASKS, max(1, -(-rows // TASK_ROWS)))
 
 
 class DayTotals:
@@ -123,8 +125,16 @@ class DayTotals:
         totals = totals.filter(F.col("timestamp").between(start, as_of_ms) & ~in_cut("timestamp"))
         if touched is not None:
             parts = [r.part for r in touched.select("part").distinct().collect()]  # at most PARTS numbers
-            keys = touched.select(*self.keys)
-            totals = totals.filter(F.col("part").isin(parts)).join(keys, self.keys, "left_semi")
-            events = events.join(keys, self.keys, "left_semi")
+            totals = totals.filter(F.col("part").isin(parts))
         columns = [*self.columns, "timestamp", "events", "amounts", F.col("units").cast("decimal(38,0)").alias("units")]
-        return totals.select(*columns).unionByName(events.select(*columns))
+        rows = totals.select(*columns).unionByName(events.select(*columns))
+        return rows if touched is None else self._of_keys(rows, touched.select(*self.keys))
+
+    def _of_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The ``rows`` of ``keys``; many keys are dealt out with their rows, so that no task sorts or adds up too many."""
+        number = keys.count()
+        if number <= TASK_ROWS:
+            return rows.join(F.broadcast(keys), self.keys, "left_semi")
+        tasks = _tasks(number + rows.count())
+        dealt = keys.repartition(tasks, *self.keys).hint("shuffle_hash")
+        return rows.repartition(tasks, *self.keys).join(dealt, self.keys, "left_semi")

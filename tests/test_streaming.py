@@ -8,7 +8,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from compare import diff
-from rows import AS_OF, DAY, EVENT_SCHEMA, HOUR, event, events_df
+from rows import AS_OF, AS_OF_MS, DAY, EVENT_SCHEMA, HOUR, event, events_df
 
 from tessera.functions.constants import SAMPLE_AS_OF
 from tessera.operators import accounts, counters
@@ -107,6 +107,32 @@ def test_no_task_sorts_a_whole_batch_or_account(spark, tmp_path, monkeypatch, ke
         assert sum(r["count"] for r in files) == 600 and max(r["count"] for r in files) <= 100
 
 
+def test_no_task_adds_up_a_whole_window(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tessera.streaming import day_totals
+
+    monkeypatch.setattr(day_totals, "TASK_ROWS", 50)
+    totals = day_totals.DayTotals(spark, str(tmp_path), ["account_id", "customer_id"], [], 0)
+    touched = totals.add(events_df(spark, [event("email_opened", i * HOUR, f"c{i}") for i in range(600)]), 0)
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in limits:  # as for keys too many to broadcast
+        spark.conf.set(name, "-1")
+    try:
+        tasks = totals.window(AS_OF_MS, [30 * DAY], touched).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    assert sum(r["count"] for r in tasks) == 600 and max(r["count"] for r in tasks) <= 100
+
+
+def test_large_batches_are_dealt_out_without_gathering_input_splits(spark):
+    from tessera.streaming import day_totals
+
+    threshold = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    assert day_totals._tasks(10**9) <= threshold
+
+
 def test_profile_refresh_stream_matches_batch_evaluation(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
